@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchday.plans import matches, outlook, players, pulls, squads
+from matchday.plans import loads, matches, outlook, payloads, players, pulls, squads
 from matchday.sources.tables import Tables
 
 
@@ -169,3 +169,53 @@ def squad_points(spark: SparkSession, folder: str, since_event: int = 1) -> Data
 def squad_check(spark: SparkSession, folder: str, budget: int = 1000, max_per_club: int = 3) -> DataFrame:
     t = Tables(spark, folder)
     return squads.squad_check(t.squad_picks, t.player_current_status, budget, max_per_club)
+
+
+# ---------------------------------------------------------------- landing checks and typed views
+
+def bootstrap_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return payloads.bootstrap_violations(Tables(spark, folder).bootstrap_docs)
+
+
+def fixture_doc_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return payloads.fixture_violations(Tables(spark, folder).fixture_docs)
+
+
+def history_pull_violations(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return loads.history_pull_problems(t.history_pulls, t.player_current_status, t.fixtures, t.teams)
+
+
+def parsed_elements(spark: SparkSession, folder: str) -> DataFrame:
+    return payloads.parsed_elements(Tables(spark, folder).bootstrap_docs)
+
+
+def parsed_fixtures(spark: SparkSession, folder: str) -> DataFrame:
+    return payloads.parsed_fixtures(Tables(spark, folder).fixture_docs)
+
+
+# ---------------------------------------------------------------- loads
+
+def load_teams(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return loads.load_teams(t.teams, t.bootstrap_docs)
+
+
+def load_fixtures(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return loads.load_fixtures(t.fixtures, t.fixture_docs)
+
+
+def load_players(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return loads.load_players(t.player_current_status, t.bootstrap_docs)
+
+
+def load_histories(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return loads.load_histories(t.player_histories, t.history_pulls, t.player_current_status, t.fixtures, t.teams)
+
+
+def players_as_of(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    return loads.players_as_of(t.player_current_status, t.bootstrap_docs, as_of)
