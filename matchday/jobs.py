@@ -9,8 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchday.plans import loads, matches, outlook, payloads, players, pulls, squads
-from matchday.sources.tables import Tables
+from matchday.plans import (
+    graphs, landing, loads, matches, models, outlook, payloads, players, pulls, refresh, results, squads,
+)
+from matchday.sources.tables import TYPED_TABLES, Tables, TableStore, scratch_folder
+from matchday.streaming import live
+from matchday.streaming import refresh as stream_refresh
 
 
 # ---------------------------------------------------------------- fixture outlook
@@ -219,3 +223,124 @@ def load_histories(spark: SparkSession, folder: str) -> DataFrame:
 def players_as_of(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
     return loads.players_as_of(t.player_current_status, t.bootstrap_docs, as_of)
+
+
+# ---------------------------------------------------------------- landing health and history
+
+def _typed(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    t = Tables(spark, folder)
+    return {name: t.get(name) for name in TYPED_TABLES}
+
+
+def typed_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.typed_key_check(_typed(spark, folder))
+
+
+def changed_since(spark: SparkSession, folder: str, since: str = "2026-03-01 00:00:00+00:00") -> DataFrame:
+    return landing.changed_since(_typed(spark, folder), since)
+
+
+def landing_quality(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return landing.landing_quality(
+        t.bootstrap_docs, t.fixture_docs, t.history_pulls, t.player_current_status, t.fixtures, t.teams
+    )
+
+
+def latest_bootstrap_per_league(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.latest_bootstrap_per_league(Tables(spark, folder).bootstrap_docs)
+
+
+def payload_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return landing.payload_field_inventory(t.bootstrap_docs, t.fixture_docs)
+
+
+def player_cost_history(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.player_cost_history(Tables(spark, folder).bootstrap_docs)
+
+
+def fixture_reschedules(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return results.fixture_reschedules(t.fixtures, t.fixture_docs)
+
+
+def league_standings(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return results.league_standings(t.fixture_docs, t.teams)
+
+
+def team_recent_results(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    return results.team_recent_results(Tables(spark, folder).fixture_docs, n)
+
+
+def team_ratings_colley(spark: SparkSession, folder: str) -> DataFrame:
+    return results.team_ratings_colley(Tables(spark, folder).fixture_docs)
+
+
+def league_components(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return graphs.league_components(t.fixtures, t.teams)
+
+
+# ---------------------------------------------------------------- scheduled refresh and streams
+
+def daily_refresh(spark: SparkSession, folder: str, run_time: str | None = None, store_root: str | None = None) -> DataFrame:
+    """Run the refresh into a versioned store (new below the checkpoint folder unless given)."""
+    t = Tables(spark, folder)
+    store = TableStore(spark, store_root or scratch_folder(spark, "daily_refresh"))
+    refresh.seed_store(store, _typed(spark, folder))
+    return refresh.daily_refresh(spark, store, t.bootstrap_docs, t.fixture_docs, t.history_pulls, run_time)
+
+
+def stream_player_refresh(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
+    state = state_root or scratch_folder(spark, "stream_player_refresh")
+    out = stream_refresh.stream_document_refresh(
+        spark, folder, state, Tables(spark, folder).player_current_status, "players", "bootstrap_docs.parquet"
+    )
+    return out.select("code", "id", "team_id", "now_cost", "total_points", "form", "transfers_in", "transfers_out",
+                      "created_at", "updated_at")
+
+
+def stream_fixture_refresh(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
+    state = state_root or scratch_folder(spark, "stream_fixture_refresh")
+    return stream_refresh.stream_document_refresh(
+        spark, folder, state, Tables(spark, folder).fixtures, "fixtures", "fixture_docs.parquet"
+    )
+
+
+def stream_history_refresh(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    state = state_root or scratch_folder(spark, "stream_history_refresh")
+    out = stream_refresh.stream_history_refresh(
+        spark, folder, state, t.player_histories, t.player_current_status, t.fixtures, t.teams, "history_pulls.parquet"
+    )
+    return out.select("player_code", "fixture_code", "event", "points", "bonus", "minutes_played", "ict", "team",
+                      "opponent_team", "created_at", "updated_at")
+
+
+def live_fixture_scores_stream(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
+    state = state_root or scratch_folder(spark, "live_fixture_scores_stream")
+    return live.live_fixture_scores_stream(spark, folder, state, "fixture_docs.parquet")
+
+
+def live_player_totals_stream(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
+    state = state_root or scratch_folder(spark, "live_player_totals_stream")
+    return live.live_player_totals_stream(spark, folder, state, "history_pulls.parquet")
+
+
+def pulls_per_hour_stream(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
+    state = state_root or scratch_folder(spark, "pulls_per_hour_stream")
+    return live.pulls_per_hour_stream(spark, folder, state, "history_pulls.parquet")
+
+
+# ---------------------------------------------------------------- models
+
+def next_points_model(spark: SparkSession, folder: str, cutoff: int = 26) -> DataFrame:
+    t = Tables(spark, folder)
+    return models.next_points_model(t.player_histories, t.fixtures, cutoff)
+
+
+def start_model(spark: SparkSession, folder: str, cutoff: int = 26) -> DataFrame:
+    t = Tables(spark, folder)
+    return models.start_model(t.player_histories, t.fixtures, cutoff)

@@ -12,8 +12,9 @@ stays as it was.
 
 from __future__ import annotations
 
-import os
 import re
+import tempfile
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,17 +59,26 @@ class Tables:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep state write below it.  It must be set: on a
-    cluster it is a shared file system, never a machine-local folder.
+    Jobs that cut lineage or keep state write below it.  On a cluster it must
+    be set to a shared file system.  Only a local-mode session without the
+    setting (a test or a laptop run) gets a fresh temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        root = tempfile.mkdtemp(prefix="matchday-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, unique folder below the checkpoint root for one run of a job."""
+    return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
@@ -137,11 +147,3 @@ class TableStore:
         current = self.current_path(name)
         return current if current else self.commit(name, df)
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for code that only runs against local folders in tests."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists_local(path: str) -> bool:
-    return os.path.exists(local_path(path))
