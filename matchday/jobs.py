@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchday.plans import (
+    adhoc,
     graphs, landing, loads, matches, models, outlook, payloads, players, pulls, refresh, results, squads,
 )
+from matchday.sources import fetch
 from matchday.sources.tables import TYPED_TABLES, Tables, TableStore, scratch_folder
 from matchday.streaming import live
 from matchday.streaming import refresh as stream_refresh
@@ -344,3 +346,28 @@ def next_points_model(spark: SparkSession, folder: str, cutoff: int = 26) -> Dat
 def start_model(spark: SparkSession, folder: str, cutoff: int = 26) -> DataFrame:
     t = Tables(spark, folder)
     return models.start_model(t.player_histories, t.fixtures, cutoff)
+
+
+# ---------------------------------------------------------------- fetching and ad-hoc SQL
+
+def fetch_fixture_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every league's fixtures document of weeks 1 to 38, served from the landing archive.
+
+    Leagues are the endpoints seen in the landed bootstrap and fixture
+    documents; pass ``fetch.http_get`` to ``fetch.fetch_documents`` for live pulls.
+    """
+    t = Tables(spark, folder)
+    bases = fetch.league_bases(t.bootstrap_docs.select("url").unionByName(t.fixture_docs.select("url"))).distinct()
+    return fetch.replay_from_landing(fetch.fixture_week_urls(bases), t.fixture_docs)
+
+
+def fetch_player_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """One match-history document per known player id, served from the landing archive."""
+    t = Tables(spark, folder)
+    urls = fetch.player_summary_urls(t.player_current_status, payloads.parsed_elements(t.bootstrap_docs))
+    return fetch.replay_from_landing(urls, fetch.history_documents(t.history_pulls))
+
+
+def adhoc_league_sql(spark: SparkSession, folder: str, sql: str = adhoc.CLUB_TOP_SCORERS_SQL,
+                     args: dict | None = None) -> DataFrame:
+    return adhoc.run_sql(spark, _typed(spark, folder), sql, args or {"since_event": 25})
