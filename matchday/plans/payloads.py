@@ -127,6 +127,16 @@ def unique_docs(docs: DataFrame) -> DataFrame:
     return docs.dropDuplicates(["doc_id"])
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition by ``key`` over all cores of the cluster.
+
+    Landed documents are small in bytes but costly to parse, so the
+    byte-based partition coalescing of adaptive execution would pack them
+    into a few tasks; a fixed partition count keeps parsing parallel.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def _field(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$['{name}']", "variant")
 
@@ -136,7 +146,9 @@ def _text(v: Column, name: str) -> Column:
 
 
 def _parsed(docs: DataFrame) -> DataFrame:
-    return unique_docs(docs).select("doc_id", "url", "fetched_at", "body", F.try_parse_json("body").alias("_v"))
+    return spread(unique_docs(docs), "doc_id").select(
+        "doc_id", "url", "fetched_at", "body", F.try_parse_json("body").alias("_v")
+    )
 
 
 def _problem(problem: str, field: str | None) -> Column:
@@ -161,65 +173,73 @@ def _record_problems(rec: Column, required: list[str], nullable: set[str], decim
     return F.array_compact(F.array(*checks))
 
 
-def _record_rows(parsed: DataFrame, array_path: str, scope: str) -> DataFrame:
-    """One row per record of a JSON array inside each parsed document."""
-    arr = F.try_variant_get("_v", array_path, "array<variant>")
-    return parsed.select("doc_id", F.lit(scope).alias("scope"), F.posexplode(arr).alias("pos", "rec"))
+def _record_entries(arr: Column, scope: str, key: str, required: list[str], nullable: set[str],
+                    decimals: list[str]) -> Column:
+    """For each record of ``arr``: (scope, item = its key as text, its problems)."""
+    return F.transform(
+        F.coalesce(arr, F.array()),
+        lambda r: F.struct(
+            F.lit(scope).alias("scope"),
+            F.when(~F.is_variant_null(_field(r, key)), _text(r, key)).alias("item"),
+            _record_problems(r, required, nullable, decimals).alias("problems"),
+        ),
+    )
 
 
-def _key_problems(records: DataFrame, key: str, scope: str) -> DataFrame:
-    """``duplicate_key`` rows: a record key appearing twice in one document."""
-    keyed = records.select("doc_id", _text(F.col("rec"), key).alias("item")).where(F.col("item").isNotNull())
-    return (
-        keyed.groupBy("doc_id", "item")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select("doc_id", F.lit(scope).alias("scope"), F.lit("duplicate_key").alias("problem"), "item",
-                F.lit(None).cast("string").alias("field"))
+def _doc_entry(condition: Column, scope: str, problem: str) -> Column:
+    return F.when(
+        condition,
+        F.struct(
+            F.lit(scope).alias("scope"),
+            F.lit(None).cast("string").alias("item"),
+            F.array(_problem(problem, None)).alias("problems"),
+        ),
     )
 
 
+def _problem_rows(entries: DataFrame) -> DataFrame:
+    """Problems and duplicate keys from (doc_id, scope, item, problems) entries, in one aggregation.
+
+    Grouping by (doc_id, scope, item) both counts repeated keys and gathers
+    each record's problems, so the documents are parsed only once upstream.
+    """
+    grouped = entries.groupBy("doc_id", "scope", "item").agg(
+        F.count(F.lit(1)).alias("_n"), F.flatten(F.collect_list("problems")).alias("_problems")
+    )
+    dup = F.when(
+        F.col("item").isNotNull() & (F.col("_n") > 1), F.array(_problem("duplicate_key", None))
+    ).otherwise(F.array())
+    return grouped.select(
+        "doc_id", "scope", "item", F.explode(F.concat("_problems", dup)).alias("p")
+    ).select("doc_id", "scope", F.col("p.problem").alias("problem"), "item", F.col("p.field").alias("field"))
+
+
 def bootstrap_problems(docs: DataFrame) -> DataFrame:
     """Every problem of every bootstrap document, with the part it concerns.
 
     ``scope`` is ``document``, ``team`` or ``element``: the teams load is blocked
     by document and team problems (a null team field other than ``id`` is only
-    reported), the players load by document and element problems.
+    reported), the players load by document and element problems.  Each body
+    is parsed once; its records are checked inside one projection.
     """
     parsed = _parsed(docs)
     is_object = F.col("_v").isNotNull() & F.ltrim("body").startswith("{")
-    not_json = parsed.where(~is_object).select(
-        "doc_id", F.lit("document").alias("scope"), F.lit("not_json").alias("problem"),
-        F.lit(None).cast("string").alias("item"), F.lit(None).cast("string").alias("field"),
-    )
-    ok = parsed.where(is_object)
-    missing_arrays = []
-    for arr, problem, scope in (("teams", "no_teams", "team"), ("elements", "no_elements", "element")):
-        missing_arrays.append(
-            ok.where(F.try_variant_get("_v", f"$.{arr}", "array<variant>").isNull()).select(
-                "doc_id", F.lit(scope).alias("scope"), F.lit(problem).alias("problem"),
-                F.lit(None).cast("string").alias("item"), F.lit(None).cast("string").alias("field"),
-            )
+    teams = F.when(is_object, F.try_variant_get("_v", "$.teams", "array<variant>"))
+    elements = F.when(is_object, F.try_variant_get("_v", "$.elements", "array<variant>"))
+    doc_level = F.array_compact(
+        F.array(
+            _doc_entry(~is_object, "document", "not_json"),
+            _doc_entry(is_object & teams.isNull(), "team", "no_teams"),
+            _doc_entry(is_object & elements.isNull(), "element", "no_elements"),
         )
-    teams = _record_rows(ok, "$.teams", "team")
-    elements = _record_rows(ok, "$.elements", "element")
-    team_issues = teams.select(
-        "doc_id", "scope", _text(F.col("rec"), "id").alias("item"),
-        F.explode(_record_problems(F.col("rec"), TEAM_FIELDS, set(), [])).alias("p"),
     )
-    element_issues = elements.select(
-        "doc_id", "scope", _text(F.col("rec"), "code").alias("item"),
-        F.explode(
-            _record_problems(F.col("rec"), [f for _, f, _ in ELEMENT_COLUMNS], ELEMENT_NULLABLE, ELEMENT_DECIMALS)
-        ).alias("p"),
+    entries = F.concat(
+        doc_level,
+        _record_entries(teams, "team", "id", TEAM_FIELDS, set(), []),
+        _record_entries(elements, "element", "code", [f for _, f, _ in ELEMENT_COLUMNS], ELEMENT_NULLABLE,
+                        ELEMENT_DECIMALS),
     )
-    record_issues = team_issues.unionByName(element_issues).select(
-        "doc_id", "scope", F.col("p.problem").alias("problem"), "item", F.col("p.field").alias("field")
-    )
-    out = not_json
-    for part in missing_arrays + [record_issues, _key_problems(teams, "id", "team"), _key_problems(elements, "code", "element")]:
-        out = out.unionByName(part)
-    return out
+    return _problem_rows(parsed.select("doc_id", F.inline(entries)))
 
 
 def bootstrap_violations(docs: DataFrame) -> DataFrame:
@@ -289,40 +309,35 @@ def parsed_elements(docs: DataFrame) -> DataFrame:
 
 
 def fixture_violations(docs: DataFrame) -> DataFrame:
-    """Distinct (doc_id, problem, item, field) rows that make a fixtures document unfit to load."""
+    """Distinct (doc_id, problem, item, field) rows that make a fixtures document unfit to load.
+
+    As for bootstrap documents, each body is parsed once and its records are
+    checked in one projection; one aggregation adds the repeated codes.
+    """
     parsed = _parsed(docs)
-    records_arr = F.try_variant_get("_v", "$", "array<variant>")
-    none = F.lit(None).cast("string")
-    not_json = parsed.where(F.col("_v").isNull()).select(
-        "doc_id", F.lit("not_json").alias("problem"), none.alias("item"), none.alias("field")
-    )
-    not_array = parsed.where(F.col("_v").isNotNull() & records_arr.isNull()).select(
-        "doc_id", F.lit("not_array").alias("problem"), none.alias("item"), none.alias("field")
+    records = F.try_variant_get("_v", "$", "array<variant>")
+    doc_level = F.array_compact(
+        F.array(
+            _doc_entry(F.col("_v").isNull(), "document", "not_json"),
+            _doc_entry(F.col("_v").isNotNull() & records.isNull(), "document", "not_array"),
+        )
     )
-    records = parsed.where(records_arr.isNotNull()).select("doc_id", F.explode(records_arr).alias("rec"))
-    code = _field(F.col("rec"), "code")
-    code_text = F.when(~F.is_variant_null(code), _text(F.col("rec"), "code"))
-    missing = records.select(
-        "doc_id",
-        code_text.alias("item"),
-        F.explode(
+    record_level = F.transform(
+        F.coalesce(records, F.array()),
+        lambda r: F.struct(
+            F.lit("fixture").alias("scope"),
+            F.when(~F.is_variant_null(_field(r, "code")), _text(r, "code")).alias("item"),
             F.array_compact(
-                F.array(*[F.when(_field(F.col("rec"), f).isNull(), F.lit(f)) for f in FIXTURE_REQUIRED])
-            )
-        ).alias("field"),
-    ).select("doc_id", F.lit("field_missing").alias("problem"), "item", "field")
-    null_key = records.where(code.isNotNull() & F.is_variant_null(code)).select(
-        "doc_id", F.lit("null_key").alias("problem"), none.alias("item"), none.alias("field")
-    )
-    dup = (
-        records.select("doc_id", code_text.alias("item"))
-        .where(F.col("item").isNotNull())
-        .groupBy("doc_id", "item")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select("doc_id", F.lit("duplicate_key").alias("problem"), "item", none.alias("field"))
+                F.array(
+                    *[F.when(_field(r, f).isNull(), _problem("field_missing", f)) for f in FIXTURE_REQUIRED],
+                    F.when(F.is_variant_null(_field(r, "code")), _problem("null_key", None)),
+                )
+            ).alias("problems"),
+        ),
     )
-    return not_json.unionByName(not_array).unionByName(missing).unionByName(null_key).unionByName(dup).distinct()
+    rows = _problem_rows(parsed.select("doc_id", F.inline(F.concat(doc_level, record_level))))
+    item = F.when(F.col("problem") == "null_key", F.lit(None).cast("string")).otherwise(F.col("item"))
+    return rows.select("doc_id", "problem", item.alias("item"), "field").distinct()
 
 
 def accepted_fixture_docs(docs: DataFrame) -> DataFrame:
