@@ -80,3 +80,41 @@ def squad_check(picks: DataFrame, players: DataFrame, budget: int = 1000, max_pe
         (F.col("total_cost") <= budget).alias("within_budget"),
         (F.col("max_from_one_club") <= max_per_club).alias("within_club_cap"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the squad queries.
+SQUAD_POINTS_SQL = """
+WITH picks AS (SELECT DISTINCT squad_id, player_code FROM squad_picks)
+SELECT s.squad_id, h.event, CAST(sum(coalesce(h.points, 0)) AS BIGINT) AS points,
+       count(DISTINCT CASE WHEN h.minutes_played > 0 THEN h.player_code END) AS players_played
+FROM picks s JOIN player_histories h ON h.player_code = s.player_code
+WHERE h.event >= 1
+GROUP BY s.squad_id, h.event
+"""
+
+SQUAD_CHECK_SQL = """
+WITH picks AS (SELECT DISTINCT squad_id, player_code FROM squad_picks),
+rows AS (
+    SELECT s.squad_id, s.player_code, p.code IS NOT NULL AS known, p.now_cost, p.team_id
+    FROM picks s LEFT JOIN player_current_status p ON p.code = s.player_code
+), clubs AS (
+    SELECT squad_id, team_id, count(*) AS n FROM rows WHERE known AND team_id IS NOT NULL GROUP BY squad_id, team_id
+), per AS (
+    SELECT squad_id, count(*) AS n_players, count(*) FILTER (WHERE NOT known) AS unknown_players,
+           CAST(coalesce(sum(now_cost), 0) AS BIGINT) AS total_cost
+    FROM rows GROUP BY squad_id
+)
+SELECT per.*, CAST(coalesce((SELECT max(n) FROM clubs c WHERE c.squad_id = per.squad_id), 0) AS BIGINT) AS max_from_one_club,
+       total_cost <= 1000 AS within_budget,
+       coalesce((SELECT max(n) FROM clubs c WHERE c.squad_id = per.squad_id), 0) <= 3 AS within_club_cap
+FROM per
+"""
+
+PLAYER_PICK_COUNTS_SQL = """
+WITH picks AS (SELECT DISTINCT squad_id, player_code FROM squad_picks)
+SELECT player_code, count(*) AS squads,
+       CAST(CAST(sign(count(*)) * ((2 * 1000000 * count(*) + (SELECT count(DISTINCT squad_id) FROM picks))
+            // (2 * (SELECT count(DISTINCT squad_id) FROM picks))) AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(12,6)) AS share,
+       player_code IN (SELECT code FROM player_current_status WHERE code IS NOT NULL) AS known
+FROM picks GROUP BY player_code
+"""
