@@ -256,20 +256,23 @@ def _blocks_players() -> Column:
     return F.col("scope").isin("document", "element")
 
 
-def rejected_bootstrap_docs(docs: DataFrame, target: str) -> DataFrame:
-    """doc_ids the ``teams`` or ``players`` load rejects, with their problems listed."""
+def rejected_bootstrap_docs(docs: DataFrame, target: str, problems: DataFrame | None = None) -> DataFrame:
+    """doc_ids the ``teams`` or ``players`` load rejects, with their problems listed.
+
+    ``problems`` may pass in ``bootstrap_problems(docs)`` computed once for several loads.
+    """
     blocks = _blocks_teams() if target == "teams" else _blocks_players()
     return (
-        bootstrap_problems(docs)
+        (bootstrap_problems(docs) if problems is None else problems)
         .where(blocks)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set(F.concat_ws(":", "problem", "field"))).alias("problems"))
     )
 
 
-def accepted_bootstrap_docs(docs: DataFrame, target: str) -> DataFrame:
+def accepted_bootstrap_docs(docs: DataFrame, target: str, problems: DataFrame | None = None) -> DataFrame:
     """The documents (one row per doc_id) that the ``teams`` or ``players`` load accepts."""
-    rejected = rejected_bootstrap_docs(docs, target).select("doc_id")
+    rejected = rejected_bootstrap_docs(docs, target, problems).select("doc_id")
     return unique_docs(docs).join(rejected, "doc_id", "left_anti")
 
 
@@ -340,8 +343,8 @@ def fixture_violations(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "problem", item.alias("item"), "field").distinct()
 
 
-def accepted_fixture_docs(docs: DataFrame) -> DataFrame:
-    rejected = fixture_violations(docs).select("doc_id")
+def accepted_fixture_docs(docs: DataFrame, violations: DataFrame | None = None) -> DataFrame:
+    rejected = (fixture_violations(docs) if violations is None else violations).select("doc_id")
     return unique_docs(docs).join(rejected, "doc_id", "left_anti")
 
 
