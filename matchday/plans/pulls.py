@@ -96,3 +96,35 @@ def heavy_pulled_players_approx(pulls: DataFrame, share: float = 0.01) -> DataFr
     total = rows.select(F.count(F.lit(1))).scalar()
     counts = rows.groupBy("element").agg(F.count(F.lit(1)).alias("est_rows"))
     return counts.where(F.col("est_rows") >= total * F.lit(share))
+
+
+# Reference SQL (DuckDB, tables as views) for the pull monitoring queries.
+PULL_COUNTS_PER_PLAYER_SQL = """
+WITH u AS (SELECT DISTINCT ON (pull_id, fixture) * FROM history_pulls),
+e AS (
+    SELECT element, count(DISTINCT pull_id) AS pulls, count(*) AS row_count,
+           min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+    FROM u WHERE element IS NOT NULL GROUP BY element
+)
+SELECT *, CAST(CAST((2 * 1000000 * row_count + (SELECT sum(row_count) FROM e)) // (2 * (SELECT sum(row_count) FROM e))
+               AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(12,6)) AS share
+FROM e
+"""
+
+# Match fields of a landed history pull, in landing order.
+PULL_HISTORY_FIELDS = [
+    "element", "fixture", "opponent_team", "total_points", "was_home", "kickoff_time", "team_h_score",
+    "team_a_score", "round", "minutes", "goals_scored", "assists", "clean_sheets", "goals_conceded", "own_goals",
+    "penalties_saved", "penalties_missed", "yellow_cards", "red_cards", "saves", "bonus", "bps", "influence",
+    "creativity", "threat", "ict_index", "value", "transfers_balance", "selected", "transfers_in", "transfers_out",
+]
+
+HISTORY_CORRECTIONS_SQL = f"""
+WITH u AS (SELECT DISTINCT ON (pull_id, fixture) * FROM history_pulls WHERE element IS NOT NULL AND fixture IS NOT NULL)
+SELECT element, fixture, count(DISTINCT row({", ".join(PULL_HISTORY_FIELDS)})) AS versions,
+       count(DISTINCT pull_id) AS pulls, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+       arg_min_null(bonus, (fetched_at, -pull_id)) AS bonus_first,
+       arg_max_null(bonus, (fetched_at, pull_id)) AS bonus_last
+FROM u GROUP BY element, fixture
+HAVING count(DISTINCT row({", ".join(PULL_HISTORY_FIELDS)})) > 1
+"""

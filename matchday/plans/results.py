@@ -194,3 +194,62 @@ def team_ratings_colley(fixture_docs: DataFrame) -> DataFrame:
     return tagged.groupBy("component").applyInPandas(
         lambda pdf: _solve_colley(pdf), schema=COLLEY_SCHEMA
     )
+
+
+# Reference SQL (DuckDB, tables as views): the latest record of every fixture
+# code among fixture documents whose body is a JSON array.
+_LATEST_RECORDS_SQL = """
+WITH docs AS (SELECT DISTINCT ON (doc_id) * FROM fixture_docs),
+arrays AS (SELECT * FROM docs WHERE json_valid(body) AND json_type(body) = 'ARRAY'),
+recs AS (SELECT doc_id, url, fetched_at, unnest(from_json(body, '["JSON"]')) AS r FROM arrays),
+typed AS (
+    SELECT doc_id, url, fetched_at, CAST(r->>'code' AS BIGINT) AS code, CAST(r->>'event' AS INTEGER) AS event,
+           CAST(r->>'finished' AS BOOLEAN) AS finished, CAST(r->>'team_h' AS BIGINT) AS team_h,
+           CAST(r->>'team_a' AS BIGINT) AS team_a, CAST(r->>'team_h_score' AS INTEGER) AS team_h_score,
+           CAST(r->>'team_a_score' AS INTEGER) AS team_a_score, r->>'kickoff_time' AS kickoff_time
+    FROM recs
+),
+latest AS (
+    SELECT code, arg_max_null(struct_pack(event, finished, team_h, team_a, team_h_score, team_a_score, kickoff_time,
+                                          url, fetched_at), (fetched_at, doc_id)) AS l
+    FROM typed WHERE code IS NOT NULL GROUP BY code
+),
+flat AS (SELECT code, l.* FROM latest),
+counted AS (SELECT * FROM flat WHERE finished AND team_h_score IS NOT NULL AND team_a_score IS NOT NULL),
+sides AS (
+    SELECT code, kickoff_time, team_h AS team, team_h_score AS gf, team_a_score AS ga FROM counted
+    UNION ALL
+    SELECT code, kickoff_time, team_a AS team, team_a_score AS gf, team_h_score AS ga FROM counted
+)
+"""
+
+LEAGUE_STANDINGS_SQL = _LATEST_RECORDS_SQL + """
+SELECT s.team, t.short_name, count(*) AS played, count(*) FILTER (WHERE gf > ga) AS won,
+       count(*) FILTER (WHERE gf = ga) AS drawn, count(*) FILTER (WHERE gf < ga) AS lost,
+       CAST(sum(gf) AS BIGINT) AS goals_for, CAST(sum(ga) AS BIGINT) AS goals_against,
+       CAST(sum(gf) - sum(ga) AS BIGINT) AS goal_diff, count(*) FILTER (WHERE ga = 0) AS clean_sheets,
+       3 * count(*) FILTER (WHERE gf > ga) + count(*) FILTER (WHERE gf = ga) AS points
+FROM sides s LEFT JOIN teams t ON s.team = t.id
+WHERE s.team IS NOT NULL
+GROUP BY s.team, t.short_name
+"""
+
+TEAM_RECENT_RESULTS_SQL = _LATEST_RECORDS_SQL + """
+, ranked AS (
+    SELECT team, CASE WHEN gf > ga THEN 'W' WHEN gf = ga THEN 'D' ELSE 'L' END AS letter,
+           row_number() OVER (PARTITION BY team
+                              ORDER BY TRY_CAST(kickoff_time AS TIMESTAMPTZ) DESC NULLS FIRST, code DESC) AS k
+    FROM sides WHERE team IS NOT NULL
+)
+SELECT team, string_agg(letter, '' ORDER BY k DESC) AS results, CAST(count(*) AS INTEGER) AS matches,
+       CAST(sum(CASE letter WHEN 'W' THEN 3 WHEN 'D' THEN 1 ELSE 0 END) AS INTEGER) AS points
+FROM ranked WHERE k <= 5 GROUP BY team
+"""
+
+FIXTURE_RESCHEDULES_SQL = _LATEST_RECORDS_SQL + """
+, url_last AS (SELECT url, max(fetched_at) AS last_fetch FROM arrays GROUP BY url)
+SELECT f.code, f.event AS stored_event, l.event AS latest_event,
+       coalesce(u.last_fetch > l.fetched_at, false) AS delisted, l.fetched_at AS latest_fetched_at
+FROM fixtures f LEFT JOIN flat l ON f.code = l.code LEFT JOIN url_last u ON u.url = l.url
+WHERE f.event IS DISTINCT FROM l.event OR coalesce(u.last_fetch > l.fetched_at, false)
+"""
