@@ -383,3 +383,82 @@ def fixture_rows(accepted_docs: DataFrame) -> DataFrame:
 def parsed_fixtures(docs: DataFrame) -> DataFrame:
     """Typed rows of every fixtures document the fixtures load would accept."""
     return fixture_rows(accepted_fixture_docs(docs))
+
+
+# Reference SQL (DuckDB, tables as views) for the document checks.
+def _sql_list(names) -> str:
+    return "[" + ", ".join(f"'{n}'" for n in names) + "]"
+
+
+BOOTSTRAP_VIOLATIONS_SQL = f"""
+WITH docs AS (SELECT DISTINCT ON (doc_id) doc_id, body FROM bootstrap_docs),
+ok AS (SELECT doc_id, body FROM docs WHERE CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT'),
+recs AS (
+    SELECT doc_id, 'team' AS kind, unnest(from_json(json_extract(body, '$.teams'), '["JSON"]')) AS r
+    FROM ok WHERE json_type(json_extract(body, '$.teams')) = 'ARRAY'
+    UNION ALL
+    SELECT doc_id, 'element' AS kind, unnest(from_json(json_extract(body, '$.elements'), '["JSON"]')) AS r
+    FROM ok WHERE json_type(json_extract(body, '$.elements')) = 'ARRAY'
+),
+keyed AS (
+    SELECT doc_id, kind, r,
+           CASE WHEN kind = 'team' THEN json_extract(r, '$.id') ELSE json_extract(r, '$.code') END AS key_json
+    FROM recs
+),
+items AS (
+    SELECT *, CASE WHEN key_json IS NULL OR json_type(key_json) = 'NULL' THEN NULL
+                   WHEN json_type(key_json) = 'VARCHAR' THEN key_json->>'$' ELSE CAST(key_json AS VARCHAR) END AS item
+    FROM keyed
+),
+fields AS (
+    SELECT doc_id, kind, item, r, unnest(CASE WHEN kind = 'team' THEN {_sql_list(TEAM_FIELDS)}
+                                             ELSE {_sql_list([f for _, f, _ in ELEMENT_COLUMNS])} END) AS field
+    FROM items
+),
+checked AS (
+    SELECT doc_id, item, field, json_extract(r, '$."' || field || '"') AS v,
+           field IN {tuple(ELEMENT_NULLABLE)} AND kind = 'element' AS nullable,
+           field IN {tuple(ELEMENT_DECIMALS)} AND kind = 'element' AS is_decimal
+    FROM fields
+)
+SELECT doc_id, 'not_json' AS problem, NULL AS item, NULL AS field FROM docs
+WHERE (CASE WHEN json_valid(body) THEN json_type(body) END) IS DISTINCT FROM 'OBJECT'
+UNION
+SELECT doc_id, 'no_teams', NULL, NULL FROM ok WHERE json_type(json_extract(body, '$.teams')) IS DISTINCT FROM 'ARRAY'
+UNION
+SELECT doc_id, 'no_elements', NULL, NULL FROM ok
+WHERE json_type(json_extract(body, '$.elements')) IS DISTINCT FROM 'ARRAY'
+UNION
+SELECT doc_id, 'field_missing', item, field FROM checked WHERE v IS NULL
+UNION
+SELECT doc_id, 'null_value', item, field FROM checked WHERE json_type(v) = 'NULL' AND NOT nullable
+UNION
+SELECT doc_id, 'bad_number', item, field FROM checked
+WHERE is_decimal AND json_type(v) NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+  AND NOT regexp_full_match(coalesce(v->>'$', ''), '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*')
+UNION
+SELECT doc_id, 'duplicate_key', item, NULL FROM items WHERE item IS NOT NULL
+GROUP BY doc_id, kind, item HAVING count(*) > 1
+"""
+
+FIXTURE_DOC_VIOLATIONS_SQL = f"""
+WITH docs AS (SELECT DISTINCT ON (doc_id) doc_id, body FROM fixture_docs),
+arrays AS (SELECT doc_id, body FROM docs WHERE CASE WHEN json_valid(body) THEN json_type(body) END = 'ARRAY'),
+recs AS (SELECT doc_id, unnest(from_json(body, '["JSON"]')) AS r FROM arrays),
+items AS (
+    SELECT doc_id, r, json_extract(r, '$.code') AS code_json,
+           CASE WHEN json_extract(r, '$.code') IS NULL OR json_type(json_extract(r, '$.code')) = 'NULL' THEN NULL
+                ELSE CAST(json_extract(r, '$.code') AS VARCHAR) END AS item
+    FROM recs
+),
+fields AS (SELECT doc_id, item, r, unnest({_sql_list(FIXTURE_REQUIRED)}) AS field FROM items)
+SELECT doc_id, 'not_json' AS problem, NULL AS item, NULL AS field FROM docs WHERE NOT json_valid(body)
+UNION
+SELECT doc_id, 'not_array', NULL, NULL FROM docs WHERE CASE WHEN json_valid(body) THEN json_type(body) END <> 'ARRAY'
+UNION
+SELECT doc_id, 'field_missing', item, field FROM fields WHERE json_extract(r, '$."' || field || '"') IS NULL
+UNION
+SELECT doc_id, 'null_key', NULL, NULL FROM items WHERE json_type(code_json) = 'NULL'
+UNION
+SELECT doc_id, 'duplicate_key', item, NULL FROM items WHERE item IS NOT NULL GROUP BY doc_id, item HAVING count(*) > 1
+"""

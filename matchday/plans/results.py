@@ -200,7 +200,7 @@ def team_ratings_colley(fixture_docs: DataFrame) -> DataFrame:
 # code among fixture documents whose body is a JSON array.
 _LATEST_RECORDS_SQL = """
 WITH docs AS (SELECT DISTINCT ON (doc_id) * FROM fixture_docs),
-arrays AS (SELECT * FROM docs WHERE json_valid(body) AND json_type(body) = 'ARRAY'),
+arrays AS (SELECT * FROM docs WHERE CASE WHEN json_valid(body) THEN json_type(body) END = 'ARRAY'),
 recs AS (SELECT doc_id, url, fetched_at, unnest(from_json(body, '["JSON"]')) AS r FROM arrays),
 typed AS (
     SELECT doc_id, url, fetched_at, CAST(r->>'code' AS BIGINT) AS code, CAST(r->>'event' AS INTEGER) AS event,
