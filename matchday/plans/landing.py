@@ -164,3 +164,112 @@ def player_cost_history(docs: DataFrame) -> DataFrame:
         "now_cost",
         "team_id",
     ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+# Reference SQL (DuckDB, tables as views) for the landing and table health queries.
+def _daily_sql(table: str, batch: str, violations_sql: str) -> str:
+    return f"""
+    SELECT * FROM (
+        WITH d AS (SELECT *, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS fetch_date FROM {table}),
+        bad AS (SELECT DISTINCT {batch} FROM ({violations_sql})),
+        g AS (
+            SELECT fetch_date, count(*) AS rows, count(DISTINCT {batch}) AS batches,
+                   count(DISTINCT {batch}) FILTER (WHERE {batch} IN (SELECT {batch} FROM bad)) AS rejected
+            FROM d GROUP BY fetch_date
+        ),
+        u AS (SELECT fetch_date, count(*) AS n FROM (SELECT DISTINCT * FROM d) GROUP BY fetch_date)
+        SELECT '{table}' AS table_name, g.fetch_date, g.rows, g.batches, g.rows - u.n AS repeated_rows, g.rejected
+        FROM g JOIN u USING (fetch_date)
+    )
+    """
+
+
+def landing_quality_sql() -> str:
+    from matchday.plans.loads import HISTORY_PULL_VIOLATIONS_SQL
+
+    return " UNION ALL ".join([
+        _daily_sql("bootstrap_docs", "doc_id", payloads.BOOTSTRAP_VIOLATIONS_SQL),
+        _daily_sql("fixture_docs", "doc_id", payloads.FIXTURE_DOC_VIOLATIONS_SQL),
+        _daily_sql("history_pulls", "pull_id", HISTORY_PULL_VIOLATIONS_SQL),
+    ])
+
+
+TYPED_KEY_CHECK_SQL = """
+SELECT 'teams' AS table_name, coalesce(CAST(id AS VARCHAR), 'null') AS key_text, count(*) AS n_rows
+FROM teams GROUP BY id HAVING id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'fixtures', coalesce(CAST(code AS VARCHAR), 'null'), count(*) FROM fixtures
+GROUP BY code HAVING code IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'player_current_status', coalesce(CAST(code AS VARCHAR), 'null'), count(*) FROM player_current_status
+GROUP BY code HAVING code IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'player_histories',
+       coalesce(CAST(player_code AS VARCHAR), 'null') || '|' || coalesce(CAST(fixture_code AS VARCHAR), 'null'), count(*)
+FROM player_histories GROUP BY player_code, fixture_code
+HAVING player_code IS NULL OR fixture_code IS NULL OR count(*) > 1
+"""
+
+CHANGED_SINCE_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, {key} AS key_text,
+           CASE WHEN created_at > TIMESTAMPTZ '2026-03-01 00:00:00+00' THEN 'insert' ELSE 'update' END AS change,
+           created_at, updated_at
+    FROM {name} WHERE updated_at > TIMESTAMPTZ '2026-03-01 00:00:00+00'"""
+    for name, key in [
+        ("teams", "CAST(id AS VARCHAR)"), ("fixtures", "CAST(code AS VARCHAR)"),
+        ("player_current_status", "CAST(code AS VARCHAR)"),
+        ("player_histories", "CAST(player_code AS VARCHAR) || '|' || CAST(fixture_code AS VARCHAR)"),
+    ]
+)
+
+LATEST_BOOTSTRAP_PER_LEAGUE_SQL = f"""
+WITH docs AS (SELECT DISTINCT ON (doc_id) * FROM bootstrap_docs),
+bad AS (SELECT DISTINCT doc_id FROM ({payloads.BOOTSTRAP_VIOLATIONS_SQL})),
+flagged AS (SELECT d.*, d.doc_id IN (SELECT doc_id FROM bad) AS rejected FROM docs d),
+per_url AS (
+    SELECT url, count(*) AS docs_seen, count(*) FILTER (WHERE rejected) AS rejected,
+           arg_max(doc_id, (fetched_at, doc_id)) FILTER (WHERE NOT rejected) AS doc_id
+    FROM flagged GROUP BY url
+)
+SELECT p.url, p.doc_id, f.fetched_at,
+       CAST(json_array_length(json_extract(f.body, '$.teams')) AS INTEGER) AS n_teams,
+       CAST(json_array_length(json_extract(f.body, '$.elements')) AS INTEGER) AS n_elements,
+       CASE WHEN json_type(json_extract(f.body, '$.total_players')) IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(f.body, '$.total_players') AS BIGINT) END AS total_players,
+       p.docs_seen, p.rejected
+FROM per_url p LEFT JOIN flagged f ON f.doc_id = p.doc_id
+"""
+
+PAYLOAD_FIELD_INVENTORY_SQL = """
+WITH boot AS (SELECT DISTINCT ON (doc_id) doc_id, body FROM bootstrap_docs WHERE json_valid(body)),
+fx AS (SELECT DISTINCT ON (doc_id) doc_id, body FROM fixture_docs WHERE json_valid(body)),
+recs AS (
+    SELECT doc_id, 'team' AS record_kind, unnest(from_json(json_extract(body, '$.teams'), '["JSON"]')) AS r
+    FROM boot WHERE json_type(json_extract(body, '$.teams')) = 'ARRAY'
+    UNION ALL
+    SELECT doc_id, 'element', unnest(from_json(json_extract(body, '$.elements'), '["JSON"]'))
+    FROM boot WHERE json_type(json_extract(body, '$.elements')) = 'ARRAY'
+    UNION ALL
+    SELECT doc_id, 'fixture', unnest(from_json(body, '["JSON"]')) FROM fx WHERE json_type(body) = 'ARRAY'
+),
+fields AS (
+    SELECT doc_id, record_kind, r, unnest(json_keys(r)) AS field FROM recs WHERE json_type(r) = 'OBJECT'
+)
+SELECT record_kind, field, count(*) AS records,
+       count(*) FILTER (WHERE json_type(json_extract(r, '$."' || field || '"')) = 'NULL') AS nulls,
+       count(DISTINCT doc_id) AS documents
+FROM fields GROUP BY record_kind, field
+"""
+
+PLAYER_COST_HISTORY_SQL = """
+WITH obs AS (SELECT code, doc_id, fetched_at, now_cost, team_id FROM ({parsed}) p),
+marked AS (
+    SELECT *, lag(row(now_cost, team_id)) OVER (PARTITION BY code ORDER BY fetched_at, doc_id) AS prev
+    FROM obs
+),
+starts AS (SELECT * FROM marked WHERE prev IS NULL OR prev IS DISTINCT FROM row(now_cost, team_id))
+SELECT code, fetched_at AS valid_from,
+       lead(fetched_at) OVER (PARTITION BY code ORDER BY fetched_at, doc_id) AS valid_to, now_cost, team_id,
+       lead(fetched_at) OVER (PARTITION BY code ORDER BY fetched_at, doc_id) IS NULL AS is_current
+FROM starts
+"""
