@@ -300,8 +300,7 @@ def stream_player_refresh(spark: SparkSession, folder: str, state_root: str | No
     out = stream_refresh.stream_document_refresh(
         spark, folder, state, Tables(spark, folder).player_current_status, "players", "bootstrap_docs.parquet"
     )
-    return out.select("code", "id", "team_id", "now_cost", "total_points", "form", "transfers_in", "transfers_out",
-                      "created_at", "updated_at")
+    return out.select(*stream_refresh.STREAM_PLAYER_COLUMNS)
 
 
 def stream_fixture_refresh(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
@@ -317,8 +316,7 @@ def stream_history_refresh(spark: SparkSession, folder: str, state_root: str | N
     out = stream_refresh.stream_history_refresh(
         spark, folder, state, t.player_histories, t.player_current_status, t.fixtures, t.teams, "history_pulls.parquet"
     )
-    return out.select("player_code", "fixture_code", "event", "points", "bonus", "minutes_played", "ict", "team",
-                      "opponent_team", "created_at", "updated_at")
+    return out.select(*stream_refresh.STREAM_HISTORY_COLUMNS)
 
 
 def live_fixture_scores_stream(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:

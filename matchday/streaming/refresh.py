@@ -133,3 +133,18 @@ def stream_history_refresh(spark: SparkSession, landing_dir: str, state_root: st
     run_available(landing_stream(spark, landing_dir, file_glob, max_files_per_trigger), handle,
                   f"{state_root}/_checkpoint")
     return store.read(table)
+
+
+def _projected(sql: str, columns: list[str]) -> str:
+    return f"SELECT {', '.join(columns)} FROM ({sql}) t"
+
+
+# Reference SQL (DuckDB, tables as views): once every landed row is processed
+# the refreshed tables equal the batch loads; these are the published columns.
+STREAM_PLAYER_COLUMNS = ["code", "id", "team_id", "now_cost", "total_points", "form", "transfers_in", "transfers_out",
+                         "created_at", "updated_at"]
+STREAM_HISTORY_COLUMNS = ["player_code", "fixture_code", "event", "points", "bonus", "minutes_played", "ict", "team",
+                          "opponent_team", "created_at", "updated_at"]
+STREAM_FIXTURE_REFRESH_SQL = loads.LOAD_FIXTURES_SQL
+STREAM_PLAYER_REFRESH_SQL = _projected(loads.LOAD_PLAYERS_SQL, STREAM_PLAYER_COLUMNS)
+STREAM_HISTORY_REFRESH_SQL = _projected(loads.LOAD_HISTORIES_SQL, STREAM_HISTORY_COLUMNS)
