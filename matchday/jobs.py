@@ -369,3 +369,16 @@ def fetch_player_summaries(spark: SparkSession, folder: str) -> DataFrame:
 def adhoc_league_sql(spark: SparkSession, folder: str, sql: str = adhoc.CLUB_TOP_SCORERS_SQL,
                      args: dict | None = None) -> DataFrame:
     return adhoc.run_sql(spark, _typed(spark, folder), sql, args or {"since_event": 25})
+
+
+# ---------------------------------------------------------------- manager aids
+
+def fixture_swing(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return outlook.fixture_swing(t.fixtures, t.teams)
+
+
+def differential_picks(spark: SparkSession, folder: str, max_share: float = 0.05, min_apps: int = 3,
+                       n: int = 5) -> DataFrame:
+    t = Tables(spark, folder)
+    return squads.differential_picks(t.squad_picks, t.player_current_status, t.player_histories, max_share, min_apps, n)

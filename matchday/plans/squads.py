@@ -10,9 +10,12 @@ and week before they meet the picks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchday.operators.ranking import top_n_with_ties
+from matchday.plans.matches import rolling_form
+
 
 def unique_picks(picks: DataFrame) -> DataFrame:
     """One row per (squad, player): a player listed twice in a squad counts once."""
@@ -118,3 +121,67 @@ SELECT player_code, count(*) AS squads,
        player_code IN (SELECT code FROM player_current_status WHERE code IS NOT NULL) AS known
 FROM picks GROUP BY player_code
 """
+
+
+def differential_picks(picks: DataFrame, players: DataFrame, histories: DataFrame, max_share: float = 0.05,
+                       min_apps: int = 3, n: int = 5) -> DataFrame:
+    """In-form players that few managers own: the top ``n`` per position by current form, ties kept.
+
+    Form is the mean points of a player's last five appearances (as in the
+    rolling form); only players with at least ``min_apps`` appearances and a
+    share of squads at most ``max_share`` qualify (never picked means 0).
+    """
+    latest = Window.partitionBy("player_code").orderBy(F.desc("event"), F.desc("fixture_code"))
+    forms = rolling_form(histories).withColumn("_k", F.row_number().over(latest)).groupBy("player_code").agg(
+        F.count(F.lit(1)).alias("apps"), F.min_by("form_5", "_k").alias("form_5")
+    )
+    pairs = unique_picks(picks)
+    n_squads = pairs.select(F.count_distinct("squad_id")).scalar()
+    counts = pairs.groupBy("player_code").agg(F.count(F.lit(1)).alias("squads"))
+    candidates = (
+        players.select(F.col("code").alias("player_code"), "element_type")
+        .join(forms, "player_code", "inner")
+        .join(counts, "player_code", "left")
+        .withColumn(
+            "share",
+            F.round(F.coalesce("squads", F.lit(0)).cast("decimal(18,0)") / n_squads.cast("decimal(18,0)"), 6)
+            .cast("decimal(12,6)"),
+        )
+        .where((F.col("apps") >= min_apps) & (F.col("share") <= F.lit(max_share)) & F.col("element_type").isNotNull())
+    )
+    ranked = top_n_with_ties(candidates, ["element_type"], [F.desc("form_5")], n, rank_col="rank")
+    return ranked.select(F.col("player_code").alias("code"), "element_type", "share", "form_5", "rank")
+
+
+# Reference SQL: differentials with the default thresholds (share <= 0.05, 3 appearances, top 5).
+DIFFERENTIAL_PICKS_SQL = """
+WITH picks AS (SELECT DISTINCT squad_id, player_code FROM squad_picks),
+apps AS (
+    SELECT player_code, event, fixture_code, coalesce(points, 0) AS p,
+           row_number() OVER (PARTITION BY player_code ORDER BY event DESC NULLS LAST, fixture_code DESC) AS k
+    FROM player_histories WHERE minutes_played > 0
+),
+forms AS (
+    SELECT player_code, count(*) AS apps,
+           CAST(CAST(sign(sum(p) FILTER (WHERE k <= 5)) * ((2 * 100 * abs(sum(p) FILTER (WHERE k <= 5))
+                 + count(*) FILTER (WHERE k <= 5)) // (2 * count(*) FILTER (WHERE k <= 5))) AS DECIMAL(38,0))
+                * 0.01 AS DECIMAL(10,2)) AS form_5
+    FROM apps GROUP BY player_code
+),
+shares AS (
+    SELECT p.code AS player_code, p.element_type,
+           CAST(CAST((2 * 1000000 * coalesce(c.squads, 0) + (SELECT count(DISTINCT squad_id) FROM picks))
+                // (2 * (SELECT count(DISTINCT squad_id) FROM picks)) AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(12,6))
+               AS share
+    FROM player_current_status p
+    LEFT JOIN (SELECT player_code, count(*) AS squads FROM picks GROUP BY player_code) c ON c.player_code = p.code
+),
+cand AS (
+    SELECT s.player_code AS code, s.element_type, s.share, f.form_5
+    FROM shares s JOIN forms f USING (player_code)
+    WHERE f.apps >= 3 AND s.share <= 0.05 AND s.element_type IS NOT NULL
+)
+SELECT code, element_type, share, form_5, CAST(rank AS INTEGER) AS rank
+FROM (SELECT *, rank() OVER (PARTITION BY element_type ORDER BY form_5 DESC) AS rank FROM cand)
+WHERE rank <= 5
+"""

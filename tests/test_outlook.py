@@ -103,3 +103,15 @@ def test_week_filter_reaches_the_window_input(spark, data_dir):
     window_input = plan[plan.index("Window"):]
     assert ">= 31" in window_input and "Exchange" in window_input
     assert F.col("week") is not None
+
+
+def test_fixture_swing(tables):
+    fx, tm = tables
+    got = {(r["short_name"], r["week"]): (r["prev_3_weeks"], r["avg_diff_next_3_weeks"], r["swing"])
+           for r in outlook.fixture_swing(fx, tm).collect()}
+    # AAA plays weeks 1, 2, 4, 5, 6 with weekly difficulty 2.00, 3.50 (the repeated side counts once),
+    # 4.00, 3.00, 2.00.
+    assert got[("AAA", 1)][0] is None and got[("AAA", 4)][0] is None
+    assert got[("AAA", 4)][1] == D("3.00")
+    assert got[("AAA", 5)] == (D("3.17"), None, None)
+    assert got[("AAA", 6)] == (D("3.50"), None, None)
