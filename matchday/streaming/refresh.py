@@ -21,24 +21,60 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchday.plans import loads, payloads
 from matchday.sources.tables import TableStore
 from matchday.streaming.common import landing_stream, run_available
 
 
+LOG_BUCKETS = 16
+
+
+def bucket_of(col: str) -> F.Column:
+    """Hash bucket of a key, used to lay out the observation logs."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(LOG_BUCKETS)).cast("int")
+
+
 class _Log:
-    """Append-only observation log with one directory per micro-batch."""
+    """Append-only observation log: one directory per micro-batch, split into hash buckets of a key.
+
+    A micro-batch only recomputes keys it touched, so it reads only the
+    buckets those keys hash to; partition pruning skips the rest of the log.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, name: str):
+    def __init__(self, spark: SparkSession, root: str, name: str, bucket_key: str):
         self.spark = spark
         self.path = f"{root}/{name}"
+        self.bucket_key = bucket_key
+        self.schema: T.StructType | None = None
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        # An empty micro-batch writes no data files, so reads use this schema
+        # instead of inferring one from the files.
+        self.schema = df.schema
+        df.withColumn("bucket", bucket_of(self.bucket_key)).write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{self.path}/batch_id={batch_id}"
+        )
+
+    def _schema(self, *partitions: T.StructField) -> T.StructType:
+        return T.StructType([*self.schema.fields, *partitions])
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        bucket = T.StructField("bucket", T.IntegerType())
+        return self.spark.read.schema(self._schema(bucket)).parquet(f"{self.path}/batch_id={batch_id}").drop("bucket")
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop("batch_id")
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        parts = (T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType()))
+        df = self.spark.read.schema(self._schema(*parts)).parquet(self.path)
+        if buckets is not None:
+            df = df.where(F.col("bucket").isin(buckets))
+        return df.drop("batch_id", "bucket")
+
+
+def _buckets(df: DataFrame, key: str) -> list[int]:
+    """The (at most LOG_BUCKETS) buckets a micro-batch's keys fall into."""
+    return [r[0] for r in df.select(bucket_of(key)).distinct().collect()]
 
 
 def _replace(store: TableStore, table: str, keys: list[str], affected: DataFrame, recomputed: DataFrame) -> None:
@@ -69,8 +105,8 @@ def stream_document_refresh(spark: SparkSession, landing_dir: str, state_root: s
     else:
         raise ValueError("kind must be 'players' or 'fixtures'")
     store = _start(spark, state_root, table, base)
-    log = _Log(spark, state_root, "_observations")
-    rejected_log = _Log(spark, state_root, "_rejected")
+    log = _Log(spark, state_root, "_observations", keys[0])
+    rejected_log = _Log(spark, state_root, "_rejected", "doc_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if kind == "players":
@@ -82,8 +118,10 @@ def stream_document_refresh(spark: SparkSession, landing_dir: str, state_root: s
         rows = rows.select(*keys, *values, "fetched_at", "doc_id")
         log.write(rows, batch_id)
         rejected_log.write(rejected, batch_id)
-        affected = spark.read.parquet(f"{log.path}/batch_id={batch_id}").select(*keys).distinct()
-        observations = log.read().join(affected, keys, "left_semi").dropDuplicates([*keys, "doc_id"])
+        affected = log.read_batch(batch_id).select(*keys).distinct()
+        observations = log.read(_buckets(affected, keys[0])).join(affected, keys, "left_semi").dropDuplicates(
+            [*keys, "doc_id"]
+        )
         start = store.read("base").join(affected, keys, "left_semi")
         recomputed = loads.apply_batches(start, observations, keys, values)
         _replace(store, table, keys, affected, recomputed)
@@ -106,25 +144,29 @@ def stream_history_refresh(spark: SparkSession, landing_dir: str, state_root: st
     """
     table, keys = "player_histories", loads.HISTORY_KEYS
     store = _start(spark, state_root, table, base)
-    raw_log = _Log(spark, state_root, "_pull_rows")
-    key_log = _Log(spark, state_root, "_pull_keys")
-    rejected_log = _Log(spark, state_root, "_rejected")
+    raw_log = _Log(spark, state_root, "_pull_rows", "element")
+    key_log = _Log(spark, state_root, "_pull_keys", "element")
+    rejected_log = _Log(spark, state_root, "_rejected", "pull_id")
     player_codes = players.select(F.col("id").alias("element"), F.col("code").alias("player_code"))
     fixture_codes = fixtures.select(F.col("id").alias("fixture"), F.col("code").alias("fixture_code"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         raw_log.write(batch, batch_id)
-        mine = spark.read.parquet(f"{raw_log.path}/batch_id={batch_id}")
+        mine = raw_log.read_batch(batch_id)
         key_log.write(
             mine.select("pull_id", "element", "fixture").join(player_codes, "element").join(fixture_codes, "fixture")
-            .select("pull_id", *keys).distinct(),
+            .select("pull_id", "element", *keys).distinct(),
             batch_id,
         )
+        # A pull holds one player's matches, and a history key belongs to one
+        # player, so every pull that touches an affected key is in the buckets
+        # of this micro-batch's players.
+        buckets = _buckets(mine, "element")
         touched_pulls = mine.select("pull_id").distinct()
-        index = key_log.read()
+        index = key_log.read(buckets)
         affected = index.join(touched_pulls, "pull_id", "left_semi").select(*keys).distinct()
         pulls_of_keys = index.join(affected, keys, "left_semi").select("pull_id").union(touched_pulls).distinct()
-        rows = raw_log.read().join(pulls_of_keys, "pull_id", "left_semi")
+        rows = raw_log.read(buckets).join(pulls_of_keys, "pull_id", "left_semi")
         rejected_log.write(loads.rejected_pulls(rows.join(touched_pulls, "pull_id", "left_semi"), players, fixtures, teams), batch_id)
         start = store.read("base").join(affected, keys, "left_semi")
         recomputed = loads.load_histories(start, rows, players, fixtures, teams).join(affected, keys, "left_semi")
