@@ -44,11 +44,18 @@ def pull_counts_per_player(pulls: DataFrame) -> DataFrame:
 def history_corrections(pulls: DataFrame) -> DataFrame:
     """Player matches whose values changed between pulls (e.g. provisional bonus corrected).
 
-    First every distinct version of a (player, match) is reduced to one row with
-    its pull count and time span, then versions are counted per pair.  Both
-    steps are plain aggregations with map-side combining.
+    The rows are clustered by (player, match) once; that single exchange serves
+    the de-duplication of re-landed pulls, the reduction of every distinct
+    version to one row, and the count of versions per pair.  The largest group
+    is one player's pulls of one match.
     """
-    rows = unique_pull_rows(pulls).where(F.col("element").isNotNull() & F.col("fixture").isNotNull())
+    rows = (
+        pulls.where(F.col("element").isNotNull() & F.col("fixture").isNotNull())
+        .repartition("element", "fixture")
+        # A pull holds one player's rows, so (element, pull_id, fixture) picks
+        # the same copies as (pull_id, fixture) and stays within the clustering.
+        .dropDuplicates(["element", "pull_id", "fixture"])
+    )
     values = F.struct(*[F.col(c) for c in history_fields(pulls)]).alias("_values")
     per_version = rows.groupBy("element", "fixture", values).agg(
         F.count(F.lit(1)).alias("_pulls"),
