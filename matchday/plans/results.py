@@ -175,12 +175,18 @@ def _solve_colley(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def team_ratings_colley(fixture_docs: DataFrame) -> DataFrame:
+# Largest league (connected group of clubs) whose Colley system is solved in one task.
+MAX_LEAGUE_TEAMS = 500
+
+
+def team_ratings_colley(fixture_docs: DataFrame, max_league_teams: int = MAX_LEAGUE_TEAMS) -> DataFrame:
     """Colley ratings of every team with a counted match, solved per connected league.
 
     Teams are grouped by the connected component of the match graph, so each
     linear system covers one league (a few dozen teams); ``applyInPandas``
-    solves each group on an executor with NumPy.
+    solves each group on an executor with NumPy.  A component larger than
+    ``max_league_teams`` is refused before any group is gathered, since its
+    matches would then have to fit in one task.
     """
     games = counted_matches(fixture_docs).where(F.col("team_h").isNotNull() & F.col("team_a").isNotNull()).select(
         F.col("team_h").alias("home"),
@@ -190,6 +196,9 @@ def team_ratings_colley(fixture_docs: DataFrame) -> DataFrame:
     )
     edges = games.select(F.col("home").alias("src"), F.col("away").alias("dst"))
     comps = connected_components(edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))), edges)
+    oversized = comps.where(F.col("size") > max_league_teams).select("component", "size").limit(1).collect()
+    if oversized:
+        raise ValueError(f"connected group of {oversized[0]['size']} clubs exceeds {max_league_teams}")
     tagged = games.join(comps.select(F.col("id").alias("home"), "component"), "home", "inner")
     return tagged.groupBy("component").applyInPandas(
         lambda pdf: _solve_colley(pdf), schema=COLLEY_SCHEMA

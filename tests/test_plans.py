@@ -59,3 +59,12 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, folder):
 def test_recent_points_filter_reaches_the_scan(spark, folder):
     scan = _formatted(jobs.player_value(spark, folder))
     assert "GreaterThan(minutes_played,0)" in scan and "GreaterThanOrEqual(event,25)" in scan
+
+
+def test_colley_refuses_oversized_leagues(spark, folder):
+    from matchday.plans import results
+    from matchday.sources.tables import Tables
+
+    with pytest.raises(ValueError):
+        results.team_ratings_colley(Tables(spark, folder).fixture_docs, max_league_teams=2)
+    assert results.team_ratings_colley(Tables(spark, folder).fixture_docs).count() > 0
