@@ -2,10 +2,10 @@
 
 Min-label propagation with pointer jumping: every vertex starts labelled with
 its own id; each round a vertex takes the smallest label among itself and its
-neighbours, then the label of its label (which halves the remaining distance
-along a chain).  Rounds repeat until no label changes.  Each round is two
-joins and an aggregation; lineage is cut with ``checkpoint()`` every few
-rounds, in the folder named by ``spark.checkpoint.dir``.
+neighbours, then the label of its label, so labels travel in doubling steps
+along a chain.  Rounds repeat until no label changes, however many that takes.
+Each round's labels are written to the shared scratch folder, which keeps the
+plan short and survives lost executors.
 """
 
 from __future__ import annotations
@@ -13,37 +13,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchday.sources.tables import checkpoint_root
+from matchday.sources.tables import written
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                         checkpoint_every: int = 3) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component, size)``: component is the smallest id of the vertex's component.
 
     ``vertices`` has an ``id`` column; ``edges`` has ``src`` and ``dst``.  Edge
-    ends missing from ``vertices`` are added as vertices.
+    ends missing from ``vertices`` are added as vertices.  Null ids and edges
+    with a null end are ignored.
     """
-    spark = vertices.sparkSession
-    checkpoint_root(spark)
     ends = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id")))
     ids = vertices.select("id").union(ends).where(F.col("id").isNotNull()).distinct()
     links = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-    links = links.select("src", "dst").union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    links = links.checkpoint()
-    labels = ids.select("id", F.col("id").alias("component")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        offered = links.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "component")
-        spread = labels.unionByName(offered).groupBy("id").agg(F.min("component").alias("component"))
-        jumped = spread.join(
-            spread.select(F.col("id").alias("component"), F.col("component").alias("_up")), "component", "left"
-        ).select("id", F.least("component", F.coalesce("_up", "component")).alias("component"))
-        jumped = jumped.checkpoint() if round_no % checkpoint_every == 0 else jumped.cache()
-        moved = jumped.join(labels.withColumnRenamed("component", "_old"), "id").where(
-            F.col("component") < F.col("_old")
-        ).limit(1).count()
-        labels.unpersist()
-        labels = jumped
-        if moved == 0:
+    both_ways = links.select("src", "dst").union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    links = written(both_ways.distinct(), "component-links")
+    labels = ids.select("id", F.col("id").alias("component"), F.lit(True).alias("moved"))
+    while True:
+        current = labels.select("id", "component")
+        offered = links.join(current.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "component")
+        spread = (
+            current.withColumn("own", F.col("component"))
+            .unionByName(offered, allowMissingColumns=True)
+            .groupBy("id")
+            .agg(F.min("component").alias("component"), F.max("own").alias("own"))
+        )
+        up = spread.select(F.col("id").alias("component"), F.col("component").alias("up"))
+        component = F.least("component", F.coalesce("up", "component"))
+        labels = written(
+            spread.join(up, "component", "left").select("id", component.alias("component"), (component < F.col("own")).alias("moved")),
+            "component-labels",
+        )
+        if labels.where("moved").isEmpty():
             break
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("id", "component", "size")

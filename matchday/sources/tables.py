@@ -79,6 +79,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a new shared scratch folder and read back.
+
+    Cuts lineage like a checkpoint but computes the rows only once, and the
+    files survive the loss of any executor.
+    """
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
