@@ -34,7 +34,7 @@ TAILS = 128  # tokens shared by words outside the vocabulary
 FREQUENT = 100_000  # words whose counts are sent to every task
 MAX_COUNTED = 500_000
 END = b""  # no word is empty
-FIRST_TOKENS = 600_000
+FIRST_TOKENS = 400_000
 
 
 def _words(text: bytes | None) -> list[bytes]:
@@ -137,7 +137,7 @@ def _place(label: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(label)), F.lit(1 << 30)) / float(1 << 30)
 
 
-def score_documents(docs: DataFrame, training: Column, refine_share: float = 1 / 16) -> DataFrame:
+def score_documents(docs: DataFrame, training: Column, refine_share: float = 1 / 32) -> DataFrame:
     """Per row of ``docs``: ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
 
     ``training`` says which documents to learn from.  ``score`` is the model's

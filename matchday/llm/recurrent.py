@@ -52,15 +52,25 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
 
+def _target_logs(x: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Log softmax at the targets alone; overwrites ``x``."""
+    chosen = x[np.arange(len(x)), target]
+    top = x.max()
+    np.exp(np.subtract(x, top, out=x), out=x)
+    return chosen - top - np.log(x @ np.ones(x.shape[1], x.dtype) + 1e-30)
+
+
 def _outputs(w: Weights, states: np.ndarray, targets: np.ndarray, grads: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log probability of each target, and the gradient of their sum by the states."""
     size = w["word"].shape[2]
     of, within = np.divmod(targets, size)
-    rows = np.arange(len(targets))
-    logs = _log_softmax(states @ w["class"] + w["class_bias"])
-    out = logs[rows, of]
     back = None
-    if grads is not None:
+    if grads is None:
+        out = _target_logs(states @ w["class"] + w["class_bias"], of)
+    else:
+        rows = np.arange(len(targets))
+        logs = _log_softmax(states @ w["class"] + w["class_bias"])
+        out = logs[rows, of]
         error = -np.exp(logs)
         error[rows, of] += 1
         grads["class"] += states.T @ error
@@ -70,9 +80,11 @@ def _outputs(w: Weights, states: np.ndarray, targets: np.ndarray, grads: Weights
     ends = np.searchsorted(of[order], np.arange(len(w["word"]) + 1))
     for c in np.flatnonzero(np.diff(ends)):
         at = order[ends[c] : ends[c + 1]]
-        logs = _log_softmax(states[at] @ w["word"][c] + w["word_bias"][c])
-        out[at] += logs[np.arange(len(at)), within[at]]
-        if grads is not None:
+        if grads is None:
+            out[at] += _target_logs(states[at] @ w["word"][c] + w["word_bias"][c], within[at])
+        else:
+            logs = _log_softmax(states[at] @ w["word"][c] + w["word_bias"][c])
+            out[at] += logs[np.arange(len(at)), within[at]]
             error = -np.exp(logs)
             error[np.arange(len(at)), within[at]] += 1
             grads["word"][c] += states[at].T @ error
@@ -122,7 +134,7 @@ def train(w: Weights, tokens: np.ndarray, start: int, rate: float = 0.1, passes:
     return w
 
 
-def score(w: Weights, documents: list[np.ndarray], start: int, together: int = 256) -> np.ndarray:
+def score(w: Weights, documents: list[np.ndarray], start: int, together: int = 512) -> np.ndarray:
     """Natural log probability of each whole document, which includes its last token."""
     out = np.zeros(len(documents))
     lengths = np.array([len(d) for d in documents], np.int64)
