@@ -3,7 +3,7 @@
 A suffix array finds repeated substrings, but a corpus doesn't fit one array.
 So the text is cut into stretches such that equal substrings always meet: every
 substring of the wanted length is filed under the smallest hash among its
-32-byte pieces, and neighbours filed under the same piece form one stretch.
+64-byte pieces, and neighbours filed under the same piece form one stretch.
 Stretches whose piece occurs once can't repeat.  Equal stretches are counted,
 not compared.  The different stretches of one piece are gathered, and suffix
 arrays find what they share.
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from matchday.llm.suffix import repeated_starts
 from matchday.sources.tables import written
 
-PIECE = 32
+PIECE = 64
 GATHERED = 256  # different stretches of one piece that are compared in one place
 ARRAY_BYTES = 400_000
 PLACES = 1 << 24
