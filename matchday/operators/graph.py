@@ -1,11 +1,12 @@
 """Connected components of an undirected graph with DataFrames.
 
-Min-label propagation with pointer jumping: every vertex starts labelled with
-its own id; each round a vertex takes the smallest label among itself and its
-neighbours, then the label of its label, so labels travel in doubling steps
-along a chain.  Rounds repeat until no label changes, however many that takes.
-Each round's labels are written to the shared scratch folder, which keeps the
-plan short and survives lost executors.
+Components grow by merging.  In each round every component that has a neighbour
+with a smaller id joins the smallest one, chains of such joins are followed to
+their ends in doubling steps, and the links are rewritten between what remains.
+At least half of the components with links disappear in a round, so even long
+chains need few.  Rounds go on until no link is left.  Each round's rows are
+written to the shared scratch folder, which keeps plans short and survives lost
+executors.
 """
 
 from __future__ import annotations
@@ -16,6 +17,20 @@ from pyspark.sql import functions as F
 from matchday.sources.tables import written
 
 
+def _ends_of_chains(parents: DataFrame) -> DataFrame:
+    """``(component, parent)`` with every parent replaced by the last one of its chain."""
+    parents = written(parents, "component-parents")
+    while True:
+        up = parents.select(F.col("component").alias("parent"), F.col("parent").alias("up"))
+        further = written(
+            parents.join(up, "parent").select("component", F.col("up").alias("parent"), (F.col("up") < F.col("parent")).alias("moved")),
+            "component-parents",
+        )
+        parents = further.select("component", "parent")
+        if further.where("moved").isEmpty():
+            return parents
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component, size)``: component is the smallest id of the vertex's component.
 
@@ -25,26 +40,18 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """
     ends = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id")))
     ids = vertices.select("id").union(ends).where(F.col("id").isNotNull()).distinct()
-    links = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-    both_ways = links.select("src", "dst").union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = written(both_ways.distinct(), "component-links")
-    labels = ids.select("id", F.col("id").alias("component"), F.lit(True).alias("moved"))
-    while True:
-        current = labels.select("id", "component")
-        offered = links.join(current.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "component")
-        spread = (
-            current.withColumn("own", F.col("component"))
-            .unionByName(offered, allowMissingColumns=True)
-            .groupBy("id")
-            .agg(F.min("component").alias("component"), F.max("own").alias("own"))
-        )
-        up = spread.select(F.col("id").alias("component"), F.col("component").alias("up"))
-        component = F.least("component", F.coalesce("up", "component"))
-        labels = written(
-            spread.join(up, "component", "left").select("id", component.alias("component"), (component < F.col("own")).alias("moved")),
-            "component-labels",
-        )
-        if labels.where("moved").isEmpty():
-            break
+    labels = ids.select("id", F.col("id").alias("component"))
+    links = edges.where(F.col("src") != F.col("dst"))
+    links = links.select("src", "dst").union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    links = written(links.distinct(), "component-links")
+    while not links.isEmpty():
+        smallest = links.groupBy(F.col("src").alias("component")).agg(F.min("dst").alias("dst"))
+        parents = _ends_of_chains(smallest.select("component", F.least("component", "dst").alias("parent")))
+        labels = labels.join(parents, "component", "left").select("id", F.coalesce("parent", "component").alias("component"))
+        labels = written(labels, "component-labels")
+        source = parents.select(F.col("component").alias("src"), F.col("parent").alias("new_src"))
+        target = parents.select(F.col("component").alias("dst"), F.col("parent").alias("new_dst"))
+        merged = links.join(source, "src").join(target, "dst").where(F.col("new_src") != F.col("new_dst"))
+        links = written(merged.select(F.col("new_src").alias("src"), F.col("new_dst").alias("dst")).distinct(), "component-links")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("id", "component", "size")
