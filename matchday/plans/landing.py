@@ -112,7 +112,7 @@ def latest_bootstrap_per_league(docs: DataFrame) -> DataFrame:
         F.size(F.try_variant_get(v, "$.teams", "array<variant>")).cast("int").alias("n_teams"),
         F.size(F.try_variant_get(v, "$.elements", "array<variant>")).cast("int").alias("n_elements"),
         F.when(
-            F.variant_get(v, "$.total_players", "string").rlike(r"^-?\d+$"),
+            F.schema_of_variant(F.try_variant_get(v, "$.total_players", "variant")) == "BIGINT",
             F.try_variant_get(v, "$.total_players", "bigint"),
         ).alias("total_players"),
     )

@@ -25,7 +25,7 @@ FEATURES = [
 
 
 def _match_rows(histories: DataFrame, fixtures: DataFrame) -> DataFrame:
-    fx = fixtures.select(F.col("code").alias("fixture_code"), "h_team_diff", "a_team_diff")
+    fx = fixtures.select(F.col("code").alias("fixture_code"), "h_team_diff", "a_team_diff", "h_team", "a_team")
     rows = histories.select(
         "player_code", "fixture_code", "event", "points", "minutes_played", "was_home"
     ).join(fx, "fixture_code", "left")
@@ -37,6 +37,8 @@ def _match_rows(histories: DataFrame, fixtures: DataFrame) -> DataFrame:
         F.coalesce("minutes_played", F.lit(0)).cast("double").alias("minutes"),
         F.when(F.col("minutes_played") >= 60, 1.0).otherwise(0.0).alias("started"),
         F.when(F.col("was_home"), 1.0).otherwise(0.0).alias("home"),
+        F.when(F.col("was_home"), F.col("h_team")).otherwise(F.col("a_team")).alias("club"),
+        "h_team", "h_team_diff", "a_team_diff",
         F.coalesce(
             F.when(F.col("was_home"), F.col("h_team_diff")).otherwise(F.col("a_team_diff")), F.lit(3)
         ).cast("double").alias("difficulty"),
@@ -88,14 +90,19 @@ def feature_rows(histories: DataFrame, fixtures: DataFrame, cutoff: int) -> tupl
         F.avg(F.when(F.col("_k") <= 5, F.col("started"))).alias("_rs"),
         F.count(F.when(F.col("_k") <= 5, 1)).cast("double").alias("_rn"),
         F.percentile_approx("points", 0.5).cast("double").alias("prior_median_points"),
+        F.max_by("club", F.struct("event", "fixture_code")).alias("_club"),
     )
     frozen = per_player.select(
         "player_code",
+        "_club",
         "prior_median_points",
         *_stats(F.col("_p"), F.col("_m"), F.col("_s"), F.col("_n"), F.col("_rp"), F.col("_rs"), F.col("_rn")),
     )
-    later = rows.where(F.col("event") > cutoff).select("player_code", "fixture_code", "points", "started", "home", "difficulty")
-    score = later.join(frozen, "player_code", "left").na.fill(0.0, subset=[c for c in FEATURES if c not in ("home", "difficulty")])
+    # Venue and difficulty of a later match follow from the club of the player's last match up to the cut-off.
+    later = rows.where(F.col("event") > cutoff).drop("event", "minutes", "home", "club", "difficulty").join(frozen, "player_code", "left")
+    at_home = F.coalesce(F.col("h_team") == F.col("_club"), F.lit(False))
+    difficulty = F.coalesce(F.when(at_home, F.col("h_team_diff")).otherwise(F.col("a_team_diff")), F.lit(3)).cast("double")
+    score = later.withColumn("home", at_home.cast("double")).withColumn("difficulty", difficulty).na.fill(0.0, subset=[c for c in FEATURES if c not in ("home", "difficulty")])
     return train, score
 
 

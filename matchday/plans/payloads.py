@@ -166,7 +166,7 @@ def _record_problems(rec: Column, required: list[str], nullable: set[str], decim
             check = check.when(F.is_variant_null(value), _problem(null_problem, f))
         if f in decimals:
             check = check.when(
-                ~F.is_variant_null(value) & ~F.coalesce(is_numeric_text(_text(rec, f)), F.lit(False)),
+                ~F.is_variant_null(value) & ~F.coalesce(is_numeric_text(_text(rec, f)) & strict_decimal(_text(rec, f)).isNotNull(), F.lit(False)),
                 _problem("bad_number", f),
             )
         checks.append(check)
@@ -223,7 +223,7 @@ def bootstrap_problems(docs: DataFrame) -> DataFrame:
     is parsed once; its records are checked inside one projection.
     """
     parsed = _parsed(docs)
-    is_object = F.col("_v").isNotNull() & F.ltrim("body").startswith("{")
+    is_object = F.col("_v").isNotNull() & F.col("body").rlike(r"^\s*\{")
     teams = F.when(is_object, F.try_variant_get("_v", "$.teams", "array<variant>"))
     elements = F.when(is_object, F.try_variant_get("_v", "$.elements", "array<variant>"))
     doc_level = F.array_compact(

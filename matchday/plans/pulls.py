@@ -44,16 +44,13 @@ def pull_counts_per_player(pulls: DataFrame) -> DataFrame:
 def history_corrections(pulls: DataFrame) -> DataFrame:
     """Player matches whose values changed between pulls (e.g. provisional bonus corrected).
 
-    The rows are clustered by (player, match) once; that single exchange serves
-    the de-duplication of re-landed pulls, the reduction of every distinct
-    version to one row, and the count of versions per pair.  The largest group
-    is one player's pulls of one match.
+    Re-landed pulls are removed by pull, which spreads a much-viewed player over
+    all tasks.  Each task then reduces its rows to one per distinct version before
+    the versions of a player's match meet.
     """
     rows = (
         pulls.where(F.col("element").isNotNull() & F.col("fixture").isNotNull())
-        .repartition("element", "fixture")
-        # A pull holds one player's rows, so (element, pull_id, fixture) picks
-        # the same copies as (pull_id, fixture) and stays within the clustering.
+        # A pull holds one player's rows, so this picks the same copies as (pull_id, fixture).
         .dropDuplicates(["element", "pull_id", "fixture"])
     )
     values = F.struct(*[F.col(c) for c in history_fields(pulls)]).alias("_values")
