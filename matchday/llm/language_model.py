@@ -4,7 +4,7 @@ Word counts cover every training document.  The most frequent words have tokens
 of their own; the others share tokens by their last two bytes, and within such
 a token a word has its add-one share of the corpus's count.  The recurrent model
 first learns from a sample of bounded size and then, on all executors at once,
-from a fixed share of all training documents; their weights are averaged.
+from every training document; their weights are averaged.
 
 Counts of the most frequent words travel to every task.  Counts of rare words,
 of which there may be any number, meet the documents in a join.  Words are known
@@ -34,7 +34,7 @@ TAILS = 128  # tokens shared by words outside the vocabulary
 FREQUENT = 100_000  # words whose counts are sent to every task
 MAX_COUNTED = 500_000
 END = b""  # no word is empty
-FIRST_TOKENS = 400_000
+FIRST_TOKENS = 600_000
 
 
 def _words(text: bytes | None) -> list[bytes]:
@@ -137,7 +137,7 @@ def _place(label: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(label)), F.lit(1 << 30)) / float(1 << 30)
 
 
-def score_documents(docs: DataFrame, training: Column, refine_share: float = 1 / 32) -> DataFrame:
+def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     """Per row of ``docs``: ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
 
     ``training`` says which documents to learn from.  ``score`` is the model's
@@ -179,7 +179,7 @@ def score_documents(docs: DataFrame, training: Column, refine_share: float = 1 /
     if ids:
         weights = recurrent.train(weights, np.concatenate(ids), lexicon.end, passes=2)
     model = spark.sparkContext.broadcast(weights)
-    refined = learned.where(_place("refine") < refine_share).select("text").mapInPandas(_refine(model, shared, 0.02), "block int, n long, part array<float>")
+    refined = learned.select("text").mapInPandas(_refine(model, shared, 0.02), "block int, n long, part array<float>")
     parts = refined.groupBy("block").applyInPandas(_average, "block int, part array<float>").orderBy("block").collect()
     if parts:
         model = spark.sparkContext.broadcast(recurrent.from_blocks(weights, [np.array(r["part"]) for r in parts]))

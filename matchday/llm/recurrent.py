@@ -37,14 +37,14 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def _step(w: Weights, tokens: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """One token further: the new state, and what its gradient needs."""
+def _step(w: Weights, given: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """One token further, ``given`` its row of input weights: the new state, and what its gradient needs."""
     n = state.shape[1]
-    given, kept = w["input"][tokens], state @ w["recur"]
+    kept = state @ w["recur"]
     gates = _sigmoid(given[:, : 2 * n] + kept[:, : 2 * n])
     hold, reset = gates[:, :n], gates[:, n:]
     fresh = np.tanh(given[:, 2 * n :] + reset * kept[:, 2 * n :])
-    return fresh + hold * (state - fresh), (tokens, state, hold, reset, fresh, kept[:, 2 * n :])
+    return fresh + hold * (state - fresh), (state, hold, reset, fresh, kept[:, 2 * n :])
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
@@ -78,59 +78,79 @@ def _outputs(w: Weights, states: np.ndarray, targets: np.ndarray, grads: Weights
         back = error @ w["class"].T
     order = np.argsort(of, kind="stable")
     ends = np.searchsorted(of[order], np.arange(len(w["word"]) + 1))
-    for c in np.flatnonzero(np.diff(ends)):
-        at = order[ends[c] : ends[c + 1]]
-        if grads is None:
+    classes = [(c, slice(ends[c], ends[c + 1])) for c in np.flatnonzero(np.diff(ends))]
+    if grads is None:
+        for c, part in classes:
+            at = order[part]
             out[at] += _target_logs(states[at] @ w["word"][c] + w["word_bias"][c], within[at])
-        else:
-            logs = _log_softmax(states[at] @ w["word"][c] + w["word_bias"][c])
-            out[at] += logs[np.arange(len(at)), within[at]]
-            error = -np.exp(logs)
-            error[np.arange(len(at)), within[at]] += 1
-            grads["word"][c] += states[at].T @ error
-            grads["word_bias"][c] += error.sum(axis=0)
-            back[at] += error @ w["word"][c].T
+        return out, None
+    states, within = states[order], within[order]
+    logs = w["word_bias"][of[order]]
+    for c, part in classes:
+        logs[part] += states[part] @ w["word"][c]
+    logs = _log_softmax(logs)
+    out[order] += logs[rows, within]
+    error = -np.exp(logs)
+    error[rows, within] += 1
+    more = np.empty_like(states)
+    for c, part in classes:
+        grads["word"][c] = states[part].T @ error[part]
+        grads["word_bias"][c] = error[part].sum(axis=0)
+        more[part] = error[part] @ w["word"][c].T
+    back[order] += more
     return out, back
 
 
-def _backward(w: Weights, steps: list[tuple], back: np.ndarray, grads: Weights) -> None:
-    later = np.zeros_like(back[0])
-    for (tokens, state, hold, reset, fresh, kept), own in zip(reversed(steps), back[::-1]):
-        total = own + later
-        d_fresh = total * (1 - hold) * (1 - fresh * fresh)
-        d_gates = np.concatenate([total * (state - fresh) * hold * (1 - hold), d_fresh * kept * reset * (1 - reset)], axis=1)
-        d_kept = np.concatenate([d_gates, d_fresh * reset], axis=1)
-        np.add.at(grads["input"], tokens, np.concatenate([d_gates, d_fresh], axis=1))
-        grads["recur"] += state.T @ d_kept
-        later = total * hold + d_kept @ w["recur"].T
+def _backward(w: Weights, tokens: np.ndarray, steps: list[tuple], back: np.ndarray, grads: Weights) -> np.ndarray:
+    """Adds the gradients of the recurrent part; those of the input weights are for the tokens returned."""
+    state, hold, reset, fresh, kept = (np.stack(x) for x in zip(*steps))
+    d_fresh = (1 - hold) * (1 - fresh * fresh)
+    d_gates = [(state - fresh) * hold * (1 - hold), d_fresh * kept * reset * (1 - reset)]
+    d_kept = np.stack([*d_gates, d_fresh * reset], axis=2)
+    later, totals, recur = np.zeros_like(back[0]), np.empty_like(back), w["recur"].T.copy()
+    for i in reversed(range(len(steps))):
+        totals[i] = back[i] + later
+        d_kept[i] *= totals[i][:, None]
+        later = totals[i] * hold[i] + d_kept[i].reshape(len(later), -1) @ recur
+    width = w["recur"].shape[1]
+    grads["recur"] += state.reshape(-1, state.shape[2]).T @ d_kept.reshape(-1, width)
+    d_kept[:, :, 2] = totals * d_fresh
+    order = np.argsort(tokens, axis=None, kind="stable")
+    found, first = np.unique(tokens.ravel()[order], return_index=True)
+    grads["input"] = np.add.reduceat(d_kept.reshape(-1, width)[order], first)
+    return found
 
 
 def train(w: Weights, tokens: np.ndarray, start: int, rate: float = 0.1, passes: int = 1) -> Weights:
-    """Weights after learning a sequence of documents; ``start`` is the token that ends each of them."""
+    """Weights after learning a sequence of documents; ``start`` is the token that ends each of them.
+
+    The sequence is cut into equally long streams; its first tokens follow the last ones where a stream would be short.
+    """
     w = {k: v.copy() for k, v in w.items()}
-    streams = min(STREAMS, max(1, len(tokens) // (2 * WINDOW)))
-    length = len(tokens) // streams
-    if length < 2:
+    if not len(tokens):
         return w
-    targets = tokens[: streams * length].reshape(streams, length).T
+    streams = min(STREAMS, max(1, len(tokens) // (2 * WINDOW)))
+    length = -(-len(tokens) // streams)
+    targets = np.resize(tokens, (streams, length)).T
     inputs = np.concatenate([np.full((1, streams), start, tokens.dtype), targets[:-1]])
     squares = {k: np.full_like(v, 1e-2) for k, v in w.items()}
     for _ in range(passes):
         state = np.zeros((streams, w["recur"].shape[0]), np.float32)
         for at in range(0, length, WINDOW):
-            steps, states = [], []
-            for row in inputs[at : at + WINDOW]:
+            given, steps, states = inputs[at : at + WINDOW], [], []
+            for row in w["input"][given]:
                 state, step = _step(w, row, state)
                 steps.append(step)
                 states.append(state)
-            grads = {k: np.zeros_like(v) for k, v in w.items()}
+            grads = {k: np.zeros_like(v) for k, v in w.items() if k != "input"}
             _, back = _outputs(w, np.concatenate(states), targets[at : at + WINDOW].ravel(), grads)
-            _backward(w, steps, back.reshape(len(steps), streams, -1), grads)
+            found = _backward(w, given, steps, back.reshape(len(steps), streams, -1), grads)
             for k, grad in grads.items():
+                rows = found if k == "input" else slice(None)
                 grad /= streams
-                squares[k] += grad * grad
-                w[k] += rate * grad / np.sqrt(squares[k])
-            state = np.where((inputs[at : at + WINDOW][-1] == start)[:, None], 0, state).astype(np.float32)
+                squares[k][rows] += grad * grad
+                w[k][rows] += rate * grad / np.sqrt(squares[k][rows])
+            state = np.where((given[-1] == start)[:, None], 0, state).astype(np.float32)
     return w
 
 
@@ -153,7 +173,7 @@ def score(w: Weights, documents: list[np.ndarray], start: int, together: int = 5
             for n, row in zip(active, block):
                 if not n:
                     break
-                state, _ = _step(w, previous[:n], state[:n])
+                state, _ = _step(w, w["input"][previous[:n]], state[:n])
                 previous = row
                 states.append(state)
                 targets.append(row[:n])

@@ -110,3 +110,29 @@ def test_document_scores(spark):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), sum(counts[w] > 0 for w in words), total)
         assert r["base_score"] == pytest.approx(base) and r["score"] < 0
     assert len(rows) == len(texts)
+
+
+def test_every_training_document_refines_the_model(spark, monkeypatch):
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"))
+    seen, refine = spark.sparkContext.accumulator(0), language_model._refine
+
+    def watched(*args):
+        learn = refine(*args)
+
+        def counted(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+
+        return lambda batches: learn(counted(batches))
+
+    monkeypatch.setattr(language_model, "_refine", watched)
+    language_model.score_documents(docs, F.col("doc_id") < 200)
+    assert seen.value == 200
+
+
+def test_training_reaches_the_last_tokens():
+    weights = recurrent.new_weights(np.ones(12), 3, hidden=4)
+    tokens = np.array([1] * 64 * 32 + [2] * 63)
+    biases = recurrent.train(weights, tokens, 0)["word_bias"]
+    assert biases[0, 2] > biases[0, 3]
