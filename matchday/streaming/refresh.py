@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchday.plans import loads, payloads
-from matchday.sources.tables import TableStore
+from matchday.sources.tables import TableStore, written
 from matchday.streaming.common import landing_stream, run_available
 
 
@@ -137,19 +137,24 @@ def stream_history_refresh(spark: SparkSession, landing_dir: str, state_root: st
     """Refresh player_histories from history pulls, a pull's rows applied together.
 
     A pull's rows may arrive in several micro-batches, and one bad row rejects
-    the whole pull, so the log keeps raw rows plus a key index (pull ->
-    history keys).  Each micro-batch re-validates every pull it touched and
-    recomputes every key those pulls map to, from all logged pulls of those
-    keys.
+    the whole pull, so the log keeps raw rows plus two indexes: pull -> history
+    keys, laid out by player, and pull -> players, laid out by pull.  Each
+    micro-batch re-validates every pull it touched and recomputes every key
+    those pulls map to, from all logged pulls of those keys.
     """
     table, keys = "player_histories", loads.HISTORY_KEYS
     store = _start(spark, state_root, table, base)
     raw_log = _Log(spark, state_root, "_pull_rows", "element")
     key_log = _Log(spark, state_root, "_pull_keys", "element")
+    pull_log = _Log(spark, state_root, "_pull_players", "pull_id")
     rejected_log = _Log(spark, state_root, "_rejected", "pull_id")
     player_codes = players.select(F.col("id").alias("element"), F.col("code").alias("player_code"))
     fixture_codes = fixtures.select(F.col("id").alias("fixture"), F.col("code").alias("fixture_code"))
 
+    def player_buckets(pulls: DataFrame) -> list[int]:
+        logged = pull_log.read(_buckets(pulls, "pull_id"))
+        return _buckets(logged.join(pulls, "pull_id", "left_semi"), "element")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         raw_log.write(batch, batch_id)
         mine = raw_log.read_batch(batch_id)
@@ -158,15 +163,17 @@ def stream_history_refresh(spark: SparkSession, landing_dir: str, state_root: st
             .select("pull_id", "element", *keys).distinct(),
             batch_id,
         )
-        # A pull holds one player's matches, and a history key belongs to one
-        # player, so every pull that touches an affected key is in the buckets
-        # of this micro-batch's players.
-        buckets = _buckets(mine, "element")
+        pull_log.write(mine.select("pull_id", "element").distinct(), batch_id)
+        # A damaged row may name no player or another one, so a pull's rows
+        # can lie in several buckets.  That holds for the touched pulls and for
+        # every other pull of the keys they map to.
         touched_pulls = mine.select("pull_id").distinct()
-        index = key_log.read(buckets)
-        affected = index.join(touched_pulls, "pull_id", "left_semi").select(*keys).distinct()
-        pulls_of_keys = index.join(affected, keys, "left_semi").select("pull_id").union(touched_pulls).distinct()
-        rows = raw_log.read(buckets).join(pulls_of_keys, "pull_id", "left_semi")
+        index = key_log.read(player_buckets(touched_pulls))
+        affected = written(index.join(touched_pulls, "pull_id", "left_semi").select(*keys).distinct(), "touched-keys")
+        pulls_of_keys = written(
+            index.join(affected, keys, "left_semi").select("pull_id").union(touched_pulls).distinct(), "touched-pulls"
+        )
+        rows = raw_log.read(player_buckets(pulls_of_keys)).join(pulls_of_keys, "pull_id", "left_semi")
         rejected_log.write(loads.rejected_pulls(rows.join(touched_pulls, "pull_id", "left_semi"), players, fixtures, teams), batch_id)
         start = store.read("base").join(affected, keys, "left_semi")
         recomputed = loads.load_histories(start, rows, players, fixtures, teams).join(affected, keys, "left_semi")
