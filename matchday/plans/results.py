@@ -8,13 +8,12 @@ then larger ``doc_id``) is its current state.  That reduction is a
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.operators.graph import connected_components
 from matchday.plans import payloads
+from matchday.sources.tables import written
 
 RECORD_FIELDS = [
     "event", "finished", "team_h", "team_a", "team_h_score", "team_a_score", "kickoff_time", "url", "fetched_at",
@@ -144,64 +143,54 @@ def live_fixture_scores(records: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ Colley ratings
 
-COLLEY_SCHEMA = "team long, component long, matches long, rating double"
-
-
-def _solve_colley(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Colley system of one league: (2 + g_i) r_i - sum_j n_ij r_j = 1 + (w_i - l_i) / 2."""
-    teams = np.unique(np.concatenate([pdf["home"].to_numpy(), pdf["away"].to_numpy()]))
-    index = {t: i for i, t in enumerate(teams)}
-    n = len(teams)
-    c = np.zeros((n, n))
-    b = np.ones(n)
-    games = np.zeros(n, dtype=np.int64)
-    for h, a, hs, as_ in zip(pdf["home"], pdf["away"], pdf["home_score"], pdf["away_score"]):
-        i, j = index[h], index[a]
-        games[i] += 1
-        games[j] += 1
-        c[i, j] -= 1
-        c[j, i] -= 1
-        if hs > as_:
-            b[i] += 0.5
-            b[j] -= 0.5
-        elif hs < as_:
-            b[i] -= 0.5
-            b[j] += 0.5
-    c[np.diag_indices(n)] += 2 + games
-    ratings = np.linalg.solve(c, b)
-    return pd.DataFrame(
-        {"team": teams.astype("int64"), "component": np.full(n, teams.min(), dtype="int64"), "matches": games,
-         "rating": ratings}
-    )
-
-
-# Largest league (connected group of clubs) whose Colley system is solved in one task.
-MAX_LEAGUE_TEAMS = 500
+# Squared length of the residual at which the ratings count as solved.  No
+# rating is then further than half its root from the exact one.
+COLLEY_RESIDUAL = 1e-20
 
 
-def team_ratings_colley(fixture_docs: DataFrame, max_league_teams: int = MAX_LEAGUE_TEAMS) -> DataFrame:
-    """Colley ratings of every team with a counted match, solved per connected league.
+def team_ratings_colley(fixture_docs: DataFrame) -> DataFrame:
+    """Colley ratings of every team with a counted match: (2 + g_i) r_i - sum_j n_ij r_j = 1 + (w_i - l_i) / 2.
 
-    Teams are grouped by the connected component of the match graph, so each
-    linear system covers one league (a few dozen teams); ``applyInPandas``
-    solves each group on an executor with NumPy.  A component larger than
-    ``max_league_teams`` is refused before any group is gathered, since its
-    matches would then have to fit in one task.
+    All connected leagues are solved together by conjugate gradients over the
+    matches summed per pair of teams, so a league may have any number of
+    teams.  Each step joins the pairs once; well-mixed leagues need few steps.
     """
     games = counted_matches(fixture_docs).where(F.col("team_h").isNotNull() & F.col("team_a").isNotNull()).select(
-        F.col("team_h").alias("home"),
-        F.col("team_a").alias("away"),
-        F.col("team_h_score").alias("home_score"),
-        F.col("team_a_score").alias("away_score"),
+        F.col("team_h").cast("long").alias("home"),
+        F.col("team_a").cast("long").alias("away"),
+        (F.signum(F.col("team_h_score") - F.col("team_a_score")) / 2).alias("won"),
+    )
+    sides = F.explode(F.array(
+        F.struct(F.col("home").alias("team"), F.col("away").alias("other"), F.col("won")),
+        F.struct(F.col("away").alias("team"), F.col("home").alias("other"), (-F.col("won")).alias("won")),
+    ))
+    pairs = games.select(sides.alias("s")).select("s.*").groupBy("team", "other")
+    pairs = written(pairs.agg(F.count(F.lit(1)).alias("n"), F.sum("won").alias("won")), "rating-pairs")
+    weight = F.col("matches") + 2
+    lengths = (F.sum(F.col("rest") * F.col("rest")), F.sum(F.col("rest") * F.col("rest") / weight))
+    # Ratings of one half leave just the won and lost matches as residual.
+    state = written(
+        pairs.groupBy("team").agg(F.sum("n").alias("matches"), F.sum("won").alias("rest"))
+        .select("team", "matches", F.lit(0.5).alias("rating"), "rest", (F.col("rest") / weight).alias("step")),
+        "rating-steps",
+    )
+    left, scaled = state.agg(*lengths).first()
+    while left and left > COLLEY_RESIDUAL:
+        others = pairs.join(state.select(F.col("team").alias("other"), "step"), "other").groupBy("team").agg(
+            F.sum(F.col("n") * F.col("step")).alias("others")
+        )
+        state = written(state.join(others, "team").withColumn("change", weight * F.col("step") - F.col("others")), "rating-steps")
+        far = scaled / state.agg(F.sum(F.col("step") * F.col("change"))).first()[0]
+        state = state.select("team", "matches", (F.col("rating") + far * F.col("step")).alias("rating"),
+                             (F.col("rest") - far * F.col("change")).alias("rest"), "step")
+        before = scaled
+        left, scaled = state.agg(*lengths).first()
+        state = state.withColumn("step", F.col("rest") / weight + scaled / before * F.col("step"))
+    leagues = connected_components(
+        pairs.select(F.col("team").alias("id")), pairs.select(F.col("team").alias("src"), F.col("other").alias("dst"))
     )
-    edges = games.select(F.col("home").alias("src"), F.col("away").alias("dst"))
-    comps = connected_components(edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))), edges)
-    oversized = comps.where(F.col("size") > max_league_teams).select("component", "size").limit(1).collect()
-    if oversized:
-        raise ValueError(f"connected group of {oversized[0]['size']} clubs exceeds {max_league_teams}")
-    tagged = games.join(comps.select(F.col("id").alias("home"), "component"), "home", "inner")
-    return tagged.groupBy("component").applyInPandas(
-        lambda pdf: _solve_colley(pdf), schema=COLLEY_SCHEMA
+    return state.join(leagues.select(F.col("id").alias("team"), "component"), "team").select(
+        "team", "component", "matches", "rating"
     )
 
 

@@ -1,14 +1,15 @@
 """Physical plans: the jobs stay in the JVM, never build cartesian products, and prune their scans."""
 
+import numpy as np
 import pytest
 
 from matchday import jobs
+from matchday.plans import results
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
-# Jobs whose whole plan is JVM code.  Colley ratings solve a small linear
-# system per league in pandas, by design, and are checked separately.
+# Jobs whose whole plan is JVM code.
 JVM_JOBS = [
     "fixture_outlook", "fixture_outlook_all_weeks", "easiest_fixtures", "team_shortlist", "blank_double_weeks",
     "player_value", "player_form", "minutes_trend", "transfer_leaders", "squad_pick", "availability_report",
@@ -21,6 +22,7 @@ JVM_JOBS = [
     "parsed_fixtures", "load_teams", "load_fixtures", "load_players", "load_histories", "typed_key_check",
     "changed_since", "landing_quality", "latest_bootstrap_per_league", "payload_field_inventory",
     "player_cost_history", "fixture_reschedules", "league_standings", "team_recent_results", "start_model",
+    "team_ratings_colley",
 ]
 
 
@@ -44,12 +46,6 @@ def test_plan_is_jvm_only_and_pair_free(spark, folder, name):
     assert not any(node in plan for node in PAIR_NODES), plan
 
 
-def test_colley_uses_python_only_per_league(spark, folder):
-    plan = _plan(jobs.team_ratings_colley(spark, folder))
-    assert "FlatMapGroupsInPandas" in plan
-    assert not any(node in plan for node in PAIR_NODES)
-
-
 def test_scans_read_only_needed_columns_and_push_filters(spark, folder):
     scan = _formatted(jobs.minutes_reliability(spark, folder))
     assert "ReadSchema: struct<player_code:bigint,event:int,minutes_played:int>" in scan
@@ -61,10 +57,18 @@ def test_recent_points_filter_reaches_the_scan(spark, folder):
     assert "GreaterThan(minutes_played,0)" in scan and "GreaterThanOrEqual(event,25)" in scan
 
 
-def test_colley_refuses_oversized_leagues(spark, folder):
-    from matchday.plans import results
-    from matchday.sources.tables import Tables
-
-    with pytest.raises(ValueError):
-        results.team_ratings_colley(Tables(spark, folder).fixture_docs, max_league_teams=2)
-    assert results.team_ratings_colley(Tables(spark, folder).fixture_docs).count() > 0
+def test_colley_rates_leagues_of_any_size(spark, monkeypatch):
+    n = 510
+    games = [(i, (i + 1) % n, i % 3, i % 2) for i in range(n)] + [(0, 7, 2, 0), (900, 901, 1, 0), (901, 900, 1, 1)]
+    table = spark.createDataFrame(games, "team_h int, team_a int, team_h_score int, team_a_score int")
+    monkeypatch.setattr(results, "counted_matches", lambda docs: docs)
+    system, right = 2 * np.eye(902), np.ones(902)
+    for home, away, scored, conceded in games:
+        system[[home, away], [home, away]] += 1
+        system[[home, away], [away, home]] -= 1
+        right[[home, away]] += np.sign(scored - conceded) * np.array([0.5, -0.5])
+    expected = np.linalg.solve(system, right)
+    rows = results.team_ratings_colley(table).collect()
+    assert sorted((r["team"], r["component"]) for r in rows) == [*((i, 0) for i in range(n)), (900, 900), (901, 900)]
+    assert [r["rating"] for r in rows] == pytest.approx([expected[r["team"]] for r in rows], abs=1e-9)
+    assert sum(r["matches"] for r in rows) == 2 * len(games)
