@@ -12,7 +12,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import bpe, language_id, language_model, mixing, near_dup, neighbours, quality, repeated_text, url_filter, voronoi_join
+from matchday.llm import (
+    bpe,
+    collocations,
+    language_id,
+    language_model,
+    mixing,
+    near_dup,
+    neighbours,
+    phrases,
+    quality,
+    repeated_text,
+    runs,
+    url_filter,
+    voronoi_join,
+)
 from matchday.sources.tables import read_table
 
 URL_RULES = """
@@ -92,3 +106,41 @@ def highest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all sources takes from each document."""
     return mixing.mix_report(read_table(spark, folder, "documents"))
+
+
+def phrase_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most tightly bound phrases of every language."""
+    return collocations.find_collocations(read_table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document also stands in a benchmark item, and in which ones."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = phrases.find_test_passages(docs, read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """The number of periodic runs of each document, its longest run, and digests of all runs and of the text without repeats."""
+    found = runs.collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), -r["start"], -r["period"])))
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    found = found.withColumn("longest", longest).withColumn("listed", F.concat(F.array_join(listed, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")))
+    start, period = -F.col("longest.col2"), -F.col("longest.col3")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        F.col("longest.length").alias("length"),
+        period.alias("period"),
+        F.floor(1000 * F.col("longest.length") / period).alias("exponent_milli"),
+        F.sha2(F.col("listed").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
