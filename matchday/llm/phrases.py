@@ -21,11 +21,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchday.llm.words import HashSet, byte_set, find_words, followed_by, hash_set, text_slices
+from matchday.llm.words import HashSet, byte_set, count_words, find_words, followed_by, hash_set, text_slices
 from matchday.sources.tables import written
 
+# Words are letters, digits and everything beyond ASCII.
 GAPS = byte_set((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # after lower-casing A-Z, letters, digits and all beyond ASCII
+
+
+@F.arrow_udf("long")
+def _n_words(texts: pa.Array) -> pa.Array:
+    """The number of words of each text, given as bytes; null has none."""
+    parts = text_slices(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), "text")
+    return pa.array(np.concatenate([np.empty(0, np.int64), *[count_words(data, bounds, GAPS) for _, data, bounds in parts]]))
 
 
 def _text_hash(text: str) -> Column:
@@ -136,7 +143,7 @@ def find_test_passages(docs: DataFrame, items: DataFrame, length: int = 10) -> D
     named = matches.select("row", "phrase").distinct().join(windows.select("phrase", F.col("item_id").cast("string").alias("item")), "phrase")
     hits = _hit_words(matches).join(named.groupBy("row").agg(F.sort_array(F.collect_set("item")).alias("items")), "row")
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("n_words", "n_hit", "items")]
-    rows = docs.select(F.struct(*kept).alias("doc"), _text_hash("text").alias("row"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+    rows = docs.select(F.struct(*kept).alias("doc"), _text_hash("text").alias("row"), _n_words(F.col("text").cast("binary")).alias("n_words"))
     return rows.join(hits, "row", "left").select(
         "doc.*", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
     )

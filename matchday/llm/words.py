@@ -66,13 +66,23 @@ class Words:
     texts: np.ndarray
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray, gaps: np.ndarray, lower: bool) -> Words:
-    """All words of the texts ``data[bounds[i]:bounds[i + 1]]``; ``lower`` takes A-Z as a-z."""
+def word_edges(data: np.ndarray, bounds: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First bytes and bytes past the end of all words of the texts ``data[bounds[i]:bounds[i + 1]]``."""
     inside = ~gaps[data]
     first = np.zeros(len(data) + 1, bool)
     first[bounds] = True
     starts = np.flatnonzero(inside & (first[:-1] | ~np.concatenate([[False], inside[:-1]])))
-    ends = np.flatnonzero(inside & (first[1:] | ~np.concatenate([inside[1:], [False]]))) + 1
+    return starts, np.flatnonzero(inside & (first[1:] | ~np.concatenate([inside[1:], [False]]))) + 1
+
+
+def count_words(data: np.ndarray, bounds: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """The number of words of each text."""
+    return np.diff(np.searchsorted(word_edges(data, bounds, gaps)[0], bounds))
+
+
+def find_words(data: np.ndarray, bounds: np.ndarray, gaps: np.ndarray, lower: bool) -> Words:
+    """All words of the texts ``data[bounds[i]:bounds[i + 1]]``; ``lower`` takes A-Z as a-z."""
+    starts, ends = word_edges(data, bounds, gaps)
     values = _LOWER_VALUES if lower else _VALUES
     hashes = np.empty(len(starts), np.uint64)
     done = 0
@@ -125,11 +135,11 @@ class HashSet:
 def hash_set(keys: DataFrame, column: str) -> HashSet:
     """The set of the values of a bigint column, at most 32 MB whatever their number.
 
-    Spark builds the bitmap; only its parts come to the driver.  Beyond some
-    fifteen million keys the set takes more and more other hashes for members,
-    so it may only be used to skip work, never to decide.
+    Spark builds the bitmap; only its parts come to the driver.  Up to a million
+    keys, one other hash in 256 is taken for a member, beyond that more and more.
+    So the set may only be used to skip work, never to decide.
     """
-    width = min(MAX_BITS, max(MIN_BITS, (16 * keys.count()).bit_length()))
+    width = min(MAX_BITS, max(MIN_BITS, (256 * keys.count()).bit_length()))
     place: Column = F.shiftrightunsigned(column, 64 - width) + 1
     parts = keys.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bits = np.zeros((1 << width) // 8, np.uint8)
