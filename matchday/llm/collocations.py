@@ -13,6 +13,7 @@ The second reading counts every survivor exactly, by its words.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,18 +28,46 @@ from matchday.sources.tables import written
 
 BREAKS = byte_set(*[(ord(c), ord(c)) for c in ".,;:!?"], (0x0A, 0x0D))
 GAPS = byte_set((0x20, 0x20), (0x09, 0x09)) | BREAKS
-PART_MASS = 1 << 25  # n-grams that one summary has to cover, on average
+PART_MASS = 1 << 22  # n-grams that one summary has to cover, on average
+HELD = 1 << 20  # different n-grams that a task sums before it passes them on
 SPARE = 4  # a summary has this many times the counters it needs, so few rare n-grams survive
 NO_LANGUAGE = "und"
 
 
+Counts = tuple[np.ndarray, np.ndarray]
+
+
+def _merged(parts: list[Counts]) -> Counts:
+    """Different keys and their summed counts."""
+    keys, counts = (np.concatenate([np.empty(0, np.int64), *column]) for column in (zip(*parts) if parts else ((), ())))
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+
+def _summed(slices: Iterator[np.ndarray]) -> Iterator[Counts]:
+    """Counts of the keys of many slices, summed as far as they fit in memory."""
+    waiting, size = [], 0
+    for keys in slices:
+        waiting.append(np.unique(keys, return_counts=True))
+        size += len(waiting[-1][0])
+        if size > 2 * HELD:
+            waiting = [_merged(waiting)]
+            size = len(waiting[0][0])
+            if size > HELD:
+                yield waiting.pop()
+                size = 0
+    yield _merged(waiting)
+
+
 class Summary:
     """A mergeable Misra-Gries summary of weighted keys with at most ``capacity`` counters between merges."""
 
     def __init__(self, capacity: int):
         self.capacity, self.lost = capacity, 0
         self.keys, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        self.waiting: list[Counts] = []
         self.n_waiting = 0
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
@@ -48,13 +77,8 @@ class Summary:
             self.merge()
 
     def merge(self) -> None:
-        keys = np.concatenate([self.keys, *[k for k, _ in self.waiting]])
-        counts = np.concatenate([self.counts, *[c for _, c in self.waiting]])
+        self.keys, self.counts = _merged([(self.keys, self.counts), *self.waiting])
         self.waiting, self.n_waiting = [], 0
-        order = np.argsort(keys)
-        keys = keys[order]
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
-        self.keys, self.counts = keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
         if len(self.keys) > self.capacity:
             surplus = np.partition(self.counts, -self.capacity - 1)[-self.capacity - 1]
             kept = self.counts > surplus
@@ -92,15 +116,18 @@ def _grams(words: Words, languages: np.ndarray, known: list[HashSet], size: int)
 
 
 def _gram_counts(docs: DataFrame, known: list[HashSet], size: int) -> DataFrame:
-    """``(key, n)``: n-grams of one length and their counts, summed within batches only."""
+    """``(key, n)``: n-grams of one length and their counts, summed within tasks only."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch, data, bounds in text_slices(batches, "text"):
             words = find_words(data, bounds, GAPS, lower=True)
             for n, _, keys in _grams(words, _language_hashes(batch), known, size):
                 if n == size:
-                    keys, counts = np.unique(keys, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())], names=["key", "n"])
+                    yield keys.view(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, counts in _summed(hashes(batches)):
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(counts, pa.int64())], names=["key", "n"])
 
     return docs.mapInArrow(count, "key long, n long")
 
@@ -126,22 +153,35 @@ def _survivors(counts: DataFrame, threshold: int) -> DataFrame:
 
 
 def _exact_counts(docs: DataFrame, known: list[HashSet]) -> DataFrame:
-    """``(lang, size, phrase, n)`` of all surviving n-grams, summed within batches; size 0 counts all words."""
+    """``(lang, size, phrase, n)`` of all surviving n-grams; size 0 counts all words."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    def rows(totals: Counter, names: dict[int, tuple[str, int, str]]) -> pa.RecordBatch:
+        lang, size, phrase = zip(*[names[key] for key in totals]) if totals else ((), (), ())
+        columns = [pa.array(lang, pa.string()), pa.array(size, pa.int32()), pa.array(phrase, pa.string()), pa.array(list(totals.values()), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "size", "phrase", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: Counter = Counter()
+        names: dict[int, tuple[str, int, str]] = {}
         for batch, data, bounds in text_slices(batches, "text"):
-            words, languages = find_words(data, bounds, GAPS, lower=True), batch.column("lang").to_pylist()
+            words, languages, hashes = find_words(data, bounds, GAPS, lower=True), batch.column("lang").to_pylist(), _language_hashes(batch)
             raw = data.tobytes().lower()  # bytes.lower changes A-Z only
-            totals = pd.Series(np.bincount(words.texts, minlength=len(batch))).groupby(pd.Series(languages, dtype=object)).sum()
-            rows = [(lang, 0, "", int(n)) for lang, n in totals.items()]
-            for size, places, keys in _grams(words, _language_hashes(batch), known, len(known)):
+            for lang, key, n in zip(languages, hashes.tolist(), np.bincount(words.texts, minlength=len(batch)).tolist()):
+                names[key] = (lang, 0, "")
+                totals[key] += n
+            for size, places, keys in _grams(words, hashes, known, len(known)):
                 frequent = known[size - 1].holds(keys)
-                _, first, counts = np.unique(keys[frequent], return_index=True, return_counts=True)
-                for place, n in zip(places[frequent][first].tolist(), counts.tolist()):
-                    phrase = b" ".join(raw[words.starts[place] : words.ends[place + size - 1]].split())
-                    rows.append((languages[words.texts[place]], size, phrase.decode(), n))
-            lang, size, phrase, n = zip(*rows)
-            yield pa.RecordBatch.from_arrays([pa.array(lang), pa.array(size, pa.int32()), pa.array(phrase), pa.array(n, pa.int64())], names=["lang", "size", "phrase", "n"])
+                keys, first, counts = np.unique(keys[frequent], return_index=True, return_counts=True)
+                for key, place, n in zip(keys.tolist(), places[frequent][first].tolist(), counts.tolist()):
+                    if key not in names:
+                        phrase = b" ".join(raw[words.starts[place] : words.ends[place + size - 1]].split())
+                        names[key] = (languages[words.texts[place]], size, phrase.decode())
+                    totals[key] += n
+            if len(totals) > HELD:
+                yield rows(totals, names)
+                totals.clear()
+                names.clear()
+        yield rows(totals, names)
 
     counts = docs.mapInArrow(count, "lang string, size int, phrase string, n long")
     return counts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
