@@ -5,29 +5,40 @@ So the text is cut into stretches such that equal substrings always meet: every
 substring of the wanted length is filed under the smallest hash among its
 64-byte pieces, and neighbours filed under the same piece form one stretch.
 Stretches whose piece occurs once can't repeat.  Equal stretches are counted,
-not compared.  The different stretches of one piece are gathered, and suffix
-arrays find what they share.
+not compared.
 
-A piece with very many different stretches (a notice that thousands of documents
-quote in different places) isn't gathered.  Each substring of its stretches is
-filed by its own hash instead, which spreads them evenly.
+Different stretches with a common piece are filed again, under a longer piece
+around it: 166 bytes of 200.  Few unrelated texts share that much.  The stretches
+that still have company are gathered, and suffix arrays find what they share.
+Where very many different stretches share a piece (a passage that thousands of
+documents quote), they are filed under ever longer pieces instead, which takes
+three more steps at most and a few rows per stretch.
+
+No text is shuffled to find partners.  Every step reads its texts twice: first it
+writes hashes only, then the text of those stretches that have a partner.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import reduce
+from itertools import compress
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchday.llm.suffix import repeated_starts
+from matchday.llm.words import HashSet, followed_by, hash_set
 from matchday.sources.tables import written
 
 PIECE = 64
 GATHERED = 256  # different stretches of one piece that are compared in one place
+TEXTS = 1000  # texts cut at a time
 ARRAY_BYTES = 400_000
 PLACES = 1 << 24
 
@@ -44,9 +55,9 @@ def _piece_hashes(text: np.ndarray) -> np.ndarray:
         return hashes ^ hashes >> np.uint64(29)
 
 
-def stretches(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pieces, starts and numbers of substrings of the stretches of one text."""
-    pieces, starts, counts = [], [], []
+def stretches(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The stretches of one text: hash of the piece, first byte, place of the piece in it, and number of substrings."""
+    found = [[np.empty(0, np.uint64)], *([np.empty(0, np.int64)] for _ in range(3))]
     for first in range(0, len(data) - length + 1, PLACES // 2):
         hashes = _piece_hashes(np.frombuffer(data, np.uint8)[first : first + PLACES // 2 + length - 1])
         smallest = hashes & ~np.uint64(PLACES - 1) | np.arange(len(hashes), dtype=np.uint64)  # the first of equals
@@ -57,42 +68,107 @@ def stretches(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
             smallest = np.minimum(smallest[: size - width], smallest[width - size :])
         place = (smallest & np.uint64(PLACES - 1)).astype(np.int64)
         start = np.flatnonzero(np.diff(place, prepend=-1))
-        pieces.append(hashes[place[start]].view(np.int64))
-        starts.append(start + first)
-        counts.append(np.diff(start, append=len(place)))
-    if not pieces:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    return np.concatenate(pieces), np.concatenate(starts), np.concatenate(counts)
+        for column, values in zip(found, (hashes[place[start]], start + first, place[start] - start, np.diff(start, append=len(place)))):
+            column.append(values)
+    return tuple(map(np.concatenate, found))
 
 
-def _signed(hashes: list[int]) -> np.ndarray:
-    return np.array(hashes, np.uint64).view(np.int64)
+@dataclass
+class Stretches:
+    """Stretches of several texts: text's row, piece's hash, first byte, place of the piece, and content."""
 
+    rows: np.ndarray
+    pieces: np.ndarray
+    starts: np.ndarray
+    places: np.ndarray
+    parts: list[bytes]
 
-def _cut(length: int):
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for first in range(0, len(batch), 1000):
-                parts = []
-                for row, data in zip(batch["row"].iloc[first : first + 1000], batch["text"].iloc[first : first + 1000]):
-                    piece, start, n = stretches(data or b"", length)
-                    content = _signed([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(start.tolist(), (start + n + length - 1).tolist())])
-                    parts.append((np.full(len(piece), row), piece, content, start, n))
-                yield pd.DataFrame(dict(zip(("row", "piece", "content", "start", "n"), map(np.concatenate, zip(*parts)))))
+    @property
+    def keys(self) -> np.ndarray:
+        """A hash of each stretch's piece and position."""
+        return followed_by(followed_by(self.rows.astype(np.int64).view(np.uint64), self.starts.astype(np.int64).view(np.uint64)), self.pieces)
+
+
+def _cut_texts(length: int, known: HashSet) -> Callable[[pd.DataFrame], Iterator[Stretches]]:
+    """Cuts whole texts; leaves out stretches whose piece isn't known to occur twice."""
+
+    def cut(batch: pd.DataFrame) -> Iterator[Stretches]:
+        for first in range(0, len(batch), TEXTS):
+            columns, parts = [], []
+            for row, data in zip(batch["row"].iloc[first : first + TEXTS], batch["text"].iloc[first : first + TEXTS]):
+                piece, start, place, n = stretches(data, length)
+                kept = known.holds(piece)
+                piece, start, place, past = piece[kept], start[kept], place[kept], (start + n + length - 1)[kept]
+                columns.append((np.full(len(piece), row), piece, start, place))
+                parts += [data[a:b] for a, b in zip(start.tolist(), past.tolist())]
+            yield Stretches(*map(np.concatenate, zip(*columns)), parts)
+
+    return cut
+
+
+def _cut_parts(length: int, size: int, wide: int) -> Callable[[pd.DataFrame], Iterator[Stretches]]:
+    """Files stretches with pieces of ``size`` bytes under pieces of ``length - wide + 1``.
+
+    Substrings with about the same number of bytes before their piece stay
+    together, ``wide`` of them at most, and the bytes that all of them have around
+    the piece are added to it.  Equal substrings are treated equally.
+    """
+    added = length - size - wide + 1
+
+    def cut(batch: pd.DataFrame) -> Iterator[Stretches]:
+        found = []
+        for row, start, place, part in zip(batch["row"], batch["start"], batch["place"], batch["part"]):
+            last = len(part) - length
+            for block in range(max(0, place - last) // wide, place // wide + 1):
+                first, final = max(0, place - (block + 1) * wide + 1), min(last, place - block * wide)
+                text, at = part[first : final + length], place - min(block * wide, added) - first
+                found.append((row, xxhash.xxh3_64_intdigest(text[at : at + size + added], block), start + first, at, text))
+        rows, pieces, starts, places, parts = zip(*found) if found else ((),) * 5
+        yield Stretches(np.array(rows, np.int64), np.array(pieces, np.uint64), np.array(starts, np.int64), np.array(places, np.int64), list(parts))
 
     return cut
 
 
-def _fetch(length: int):
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_pieces(length: int):
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first in range(0, len(batch), TEXTS):
+                pieces = np.concatenate([stretches(data, length)[0] for data in batch["text"].iloc[first : first + TEXTS]])
+                pieces, n = np.unique(pieces, return_counts=True)
+                yield pd.DataFrame({"piece": pieces.view(np.int64), "n": n})
+
+    return count
+
+
+def _hashes(cut: Callable[[pd.DataFrame], Iterator[Stretches]]):
+    def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for found in cut(batch):
+                content = np.array(list(map(xxhash.xxh3_64_intdigest, found.parts)), np.uint64)
+                columns = {"piece": found.pieces, "content": content, "key": found.keys}
+                columns = {name: values.view(np.int64) for name, values in columns.items()}
+                yield pd.DataFrame({**columns, "row": found.rows, "first": found.starts, "past": found.starts + np.array(list(map(len, found.parts)), np.int64)})
+
+    return hashes
+
+
+def _texts(cut: Callable[[pd.DataFrame], Iterator[Stretches]], chosen: HashSet, crowded: HashSet):
+    def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row, data, wanted in zip(batch["row"], batch["text"], batch["wanted"]):
+            for found in cut(batch):
+                kept = chosen.holds(found.keys)
                 yield pd.DataFrame(
-                    [(w["piece"], w["kinds"], w["copies"], row, w["start"], data[w["start"] : w["start"] + w["n"] + length - 1]) for w in wanted],
-                    columns=["piece", "kinds", "copies", "row", "start", "part"],
+                    {
+                        "piece": found.pieces[kept].view(np.int64),
+                        "crowded": crowded.holds(found.pieces[kept]),
+                        "row": found.rows[kept],
+                        "start": found.starts[kept],
+                        "place": found.places[kept],
+                        "part": list(compress(found.parts, kept)),
+                    }
                 )
 
-    return fetch
+    return texts
 
 
 def _runs(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,8 +180,8 @@ def _runs(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 def _compare(length: int):
     def spans(part: pd.DataFrame) -> pd.DataFrame:
         rows = []
-        for row, start, copies, found in zip(part["row"], part["start"], part["copies"], repeated_starts(part["part"].to_list(), length)):
-            if copies == 1 and len(found):
+        for row, start, found in zip(part["row"], part["start"], repeated_starts(part["part"].to_list(), length)):
+            if len(found):
                 rows += [(row, start + a, start + b) for a, b in zip(*_runs(found, length))]
         return pd.DataFrame(rows, columns=["row", "first", "past"])
 
@@ -125,63 +201,50 @@ def _compare(length: int):
     return compare
 
 
-def _each(length: int):
-    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row, start, copies, part in zip(batch["row"], batch["start"], batch["copies"], batch["part"]):
-                hashes = [xxhash.xxh3_128_intdigest(part[i : i + length]) for i in range(len(part) - length + 1)]
-                low, high = _signed([h & (1 << 64) - 1 for h in hashes]), _signed([h >> 64 for h in hashes])
-                yield pd.DataFrame({"low": low, "high": high, "row": row, "first": start + np.arange(len(hashes)), "copies": copies})
-
-    return each
-
-
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """``(row, first, past)``: bytes covered by a substring of ``length`` bytes that also starts elsewhere.
 
     ``docs`` has ``row``, a key of its rows, and ``text`` as binary.  Rows with
     one key must have one text.  Spans of a row may overlap.
     """
-    every = written(docs.mapInPandas(_cut(length), "row long, piece long, content long, start int, n int"), "stretches")
-    again = every.groupBy("piece").count().where("count > 1").select("piece")
-    every = written(every.join(again, "piece"), "repeated-stretches")
-    kinds = written(
-        every.groupBy("piece", "content", "n").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "start")).alias("at")), "different-stretches"
-    )
-    copied = kinds.where("copies > 1").select("piece", "content", "n")
-    spans = every.join(copied, ["piece", "content", "n"]).select("row", F.col("start").alias("first"), (F.col("start") + F.col("n") + length - 1).alias("past"))
-
-    groups = kinds.groupBy("piece").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("fewest")).where("kinds > 1 and fewest = 1")
-    wanted = kinds.join(groups.select("piece", "kinds"), "piece")
-    wanted = wanted.groupBy("at.row").agg(F.collect_list(F.struct("piece", "kinds", "copies", "at.start", "n")).alias("wanted"))
-    parts = written(
-        docs.join(wanted, "row").select("row", "text", "wanted").mapInPandas(_fetch(length), "piece long, kinds long, copies long, row long, start int, part binary"),
-        "stretch-texts",
-    )
-    few = parts.where(F.col("kinds") <= GATHERED).repartition("piece").sortWithinPartitions("piece")
-    spans = spans.unionByName(few.mapInPandas(_compare(length), "row long, first int, past int"))
-    each = parts.where(F.col("kinds") > GATHERED).mapInPandas(_each(length), "low long, high long, row long, first int, copies long")
-    each = written(each, "single-substrings")
-    twice = each.groupBy("low", "high").count().where("count > 1").drop("count")
-    return spans.unionByName(each.where("copies = 1").join(twice, ["low", "high"]).select("row", "first", (F.col("first") + length).alias("past")))
-
-
-def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    pieces = docs.mapInPandas(_count_pieces(length), "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    cut, source, size, spans = _cut_texts(length, hash_set(written(pieces.where("n > 1").select("piece"), "repeated-pieces"), "piece")), docs, PIECE, []
+    while True:
+        every = written(source.mapInPandas(_hashes(cut), "piece long, content long, key long, row long, first long, past long"), "stretches")
+        kinds = written(every.groupBy("piece", "content").agg(F.count(F.lit(1)).alias("copies"), F.min("key").alias("key")), "different-stretches")
+        spans.append(every.join(kinds.where("copies > 1").select("piece", "content"), ["piece", "content"]).select("row", "first", "past"))
+        if size == length:
+            return reduce(DataFrame.unionByName, spans)
+        groups = kinds.groupBy("piece").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("fewest")).where("kinds > 1 and fewest = 1")
+        groups = written(groups, "shared-pieces")
+        chosen = hash_set(written(kinds.join(groups, "piece").select("key"), "compared-stretches"), "key")
+        crowded = hash_set(groups.where(F.col("kinds") > (GATHERED if size > PIECE else 0)).select("piece"), "piece")
+        parts = written(source.mapInPandas(_texts(cut, chosen, crowded), "piece long, crowded boolean, row long, start long, place long, part binary"), "stretch-texts")
+        few = parts.where("not crowded").repartition("piece").sortWithinPartitions("piece")
+        spans.append(few.mapInPandas(_compare(length), "row long, first long, past long"))
+        source, wide = parts.where("crowded"), -(-(length - size + 1) // 4)
+        if source.isEmpty():
+            return reduce(DataFrame.unionByName, spans)
+        cut, size = _cut_parts(length, size, wide), length - wide + 1
+
+
+def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for data, spans in zip(batch["_bytes"], batch["_spans"]):
-            kept, at, removed, runs = [], 0, 0, 0
-            last = -1
-            for first, past in sorted((s["first"], s["past"]) for s in spans) if spans is not None else ():
+        kept_texts, removed_bytes, n_runs = [], [], []
+        for data, spans in zip(batch.column("bytes"), batch.column("spans")):
+            data, kept, at, removed, runs, last = data.as_py(), [], 0, 0, 0, -1
+            for first, past in sorted((s["first"], s["past"]) for s in spans.as_py() or ()):
                 if past <= at and runs:
                     continue
                 runs += first > last
                 kept.append(data[at : max(at, first)])
                 removed += past - max(at, first)
                 at = last = past
-            rows.append((b"".join([*kept, (data or b"")[at:]]), removed, runs))
-        out = pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
-        yield pd.concat([batch.drop(columns=["_bytes", "_spans"]).reset_index(drop=True), out], axis=1)
+            kept_texts.append(b"".join([*kept, data[at:]]))
+            removed_bytes.append(removed)
+            n_runs.append(runs)
+        added = [pa.array(kept_texts, pa.binary()), pa.array(removed_bytes, pa.int64()), pa.array(n_runs, pa.int64())]
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("n_bytes"), *added], names=["doc", "n_bytes", "kept", "n_removed", "n_spans"])
 
 
 def remove_repeated_text(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -190,19 +253,13 @@ def remove_repeated_text(docs: DataFrame, length: int = 200) -> DataFrame:
     ``kept`` holds the UTF-8 bytes of ``text`` that no repeated substring of
     ``length`` bytes covers, joined; ``n_spans`` counts the maximal runs removed.
     Every copy is removed.  A null text is empty.  Substrings don't cross texts.
-    Earlier columns of these names are replaced.
+    Earlier columns of these names are replaced, all others kept.
     """
     added = ("text", "n_bytes", "n_removed", "n_spans", "kept")
-    columns = [c for c in docs.columns if c not in added]
-    row = F.xxhash64("text", "doc_id")
-    keyed = docs.select(row.alias("row"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    spans = repeated_spans(keyed, length).distinct().groupBy("row").agg(F.collect_list(F.struct("first", "past")).alias("_spans"))
-    slim = docs.select(
-        *[F.col(f"`{c}`") for c in columns],
-        row.alias("_row"),
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("_bytes"),
-    )
-    joined = slim.join(spans.withColumnRenamed("row", "_row"), "_row", "left").drop("_row")
-    schema = joined.drop("_bytes", "_spans").schema.add("kept", "binary").add("n_removed", "long").add("n_spans", "long")
-    return joined.mapInPandas(_remove, schema)
+    row, data = F.xxhash64("text", "doc_id").alias("row"), F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    spans = repeated_spans(docs.select(row, data.alias("text")), length).distinct().groupBy("row").agg(F.collect_list(F.struct("first", "past")).alias("spans"))
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in added])
+    slim = docs.select(row, rest.alias("doc"), F.octet_length(data).cast("long").alias("n_bytes"), data.alias("bytes"))
+    joined = slim.join(spans, "row", "left").drop("row")
+    schema = joined.select("doc", "n_bytes").schema.add("kept", "binary").add("n_removed", "long").add("n_spans", "long")
+    return joined.mapInArrow(_remove, schema).select("doc.*", "n_bytes", "kept", "n_removed", "n_spans")
