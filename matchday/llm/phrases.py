@@ -28,7 +28,7 @@ from matchday.sources.tables import written
 GAPS = byte_set((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(T.LongType())
 def _n_words(texts: pa.Array) -> pa.Array:
     """The number of words of each text, given as bytes; null has none."""
     parts = text_slices(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), "text")
