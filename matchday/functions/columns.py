@@ -118,6 +118,7 @@ def strict_decimal(text: Column | str, precision: int = 12, scale: int = 4) -> C
     return F.trim(col_of(text)).try_cast(f"decimal({precision},{scale})")
 
 
-def is_numeric_text(text: Column | str) -> Column:
-    """True for JSON numbers and numeric strings such as '5.3', '-1', '0.25e1'."""
-    return col_of(text).rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+def strict_whole(text: Column | str, kind: str) -> Column:
+    """Numeric text to an exact ``int`` or ``bigint``; NULL if it has a fraction or doesn't fit."""
+    number = F.trim(col_of(text)).try_cast("decimal(38,10)")
+    return F.when(number == F.floor(number), number.try_cast(kind))

@@ -8,13 +8,15 @@ from ``folder`` and returns a lazy DataFrame.  Nothing here collects data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matchday.functions.columns import utc_date
 from matchday.plans import (
     adhoc,
-    graphs, landing, loads, matches, models, outlook, payloads, players, pulls, refresh, results, squads,
+    graphs, landing, loads, matches, models, outlook, payloads, players, pulls, refresh, results, seasons, squads,
 )
 from matchday.sources import fetch
-from matchday.sources.tables import TYPED_TABLES, Tables, TableStore, scratch_folder
+from matchday.sources.tables import TYPED_TABLES, Tables, TableStore, scratch_folder, written
 from matchday.streaming import live
 from matchday.streaming import refresh as stream_refresh
 
@@ -192,34 +194,55 @@ def history_pull_violations(spark: SparkSession, folder: str) -> DataFrame:
     return loads.history_pull_problems(t.history_pulls, t.player_current_status, t.fixtures, t.teams)
 
 
-def parsed_elements(spark: SparkSession, folder: str) -> DataFrame:
-    return payloads.parsed_elements(Tables(spark, folder).bootstrap_docs)
+def _by_fetch_date(rows: DataFrame, name: str, store_root: str | None) -> DataFrame:
+    """Typed rows kept by UTC fetch date; a rerun replaces the dates it has rows for."""
+    store = TableStore(rows.sparkSession, store_root or scratch_folder(rows.sparkSession, name))
+    store.commit_parts(name, rows.withColumn("fetch_date", utc_date("fetched_at")), "fetch_date")
+    return store.read_parts(name).drop("fetch_date")
 
 
-def parsed_fixtures(spark: SparkSession, folder: str) -> DataFrame:
-    return payloads.parsed_fixtures(Tables(spark, folder).fixture_docs)
+def parsed_elements(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    return _by_fetch_date(payloads.element_rows(Tables(spark, folder).bootstrap_docs), "parsed_elements", store_root)
+
+
+def parsed_fixtures(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    return _by_fetch_date(payloads.fixture_rows(Tables(spark, folder).fixture_docs), "parsed_fixtures", store_root)
 
 
 # ---------------------------------------------------------------- loads
 
-def load_teams(spark: SparkSession, folder: str) -> DataFrame:
+def _loaded(spark: SparkSession, folder: str, name: str, apply, landed: str, store_root: str | None,
+            lookups: tuple[str, ...] = ()) -> DataFrame:
+    """The new version of a table in a store that starts from the folder's tables (new below the checkpoint folder unless given)."""
     t = Tables(spark, folder)
-    return loads.load_teams(t.teams, t.bootstrap_docs)
+    store = TableStore(spark, store_root or scratch_folder(spark, f"load-{name}"))
+    refresh.seed_store(store, {table: t.get(table) for table in (name, *lookups)})
+    apply(store, t.get(landed))
+    return store.read(name)
 
 
-def load_fixtures(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return loads.load_fixtures(t.fixtures, t.fixture_docs)
+def load_teams(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    return _loaded(spark, folder, "teams", refresh.apply_teams, "bootstrap_docs", store_root)
 
 
-def load_players(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return loads.load_players(t.player_current_status, t.bootstrap_docs)
+def load_fixtures(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    return _loaded(spark, folder, "fixtures", refresh.apply_fixtures, "fixture_docs", store_root)
+
+
+def load_players(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    return _loaded(spark, folder, "player_current_status", refresh.apply_players, "bootstrap_docs", store_root)
 
 
-def load_histories(spark: SparkSession, folder: str) -> DataFrame:
+def load_histories(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    lookups = ("player_current_status", "fixtures", "teams")
+    return _loaded(spark, folder, "player_histories", refresh.apply_histories, "history_pulls", store_root, lookups)
+
+
+def initial_setup(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Create the typed tables in a store and fill them from all landed rows."""
     t = Tables(spark, folder)
-    return loads.load_histories(t.player_histories, t.history_pulls, t.player_current_status, t.fixtures, t.teams)
+    store = TableStore(spark, store_root or scratch_folder(spark, "initial-setup"))
+    return refresh.initial_setup(spark, store, t.bootstrap_docs, t.fixture_docs, t.history_pulls)
 
 
 def players_as_of(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
@@ -362,10 +385,51 @@ def fetch_fixture_weeks(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_player_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """One match-history document per known player id, served from the landing archive."""
     t = Tables(spark, folder)
-    urls = fetch.player_summary_urls(t.player_current_status, payloads.parsed_elements(t.bootstrap_docs))
+    urls = fetch.player_summary_urls(t.player_current_status, payloads.element_rows(t.bootstrap_docs))
     return fetch.replay_from_landing(urls, fetch.history_documents(t.history_pulls))
 
 
+def fetch_all_endpoints(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """One fetch round over all endpoints, answered by the landing archive and landed in a store.
+
+    Returns one row per requested url with the batch that answered it, if any.
+    """
+    t = Tables(spark, folder)
+    latest = landing.latest_bootstrap_per_league(t.bootstrap_docs).where("doc_id IS NOT NULL").select("doc_id")
+    elements = payloads.element_rows(t.bootstrap_docs.join(latest, "doc_id", "left_semi")).select("url", "id")
+    requests = written(fetch.all_requests(t.bootstrap_docs, t.player_current_status, elements), "requests")
+    store = TableStore(spark, store_root or scratch_folder(spark, "fetch-all-endpoints"))
+    answers = []
+    for kind, table, batch_id in (("bootstrap", "bootstrap_docs", "doc_id"), ("fixtures", "fixture_docs", "doc_id"), ("summary", "history_pulls", "pull_id")):
+        store.commit(table, fetch.newest_batches(requests.where(F.col("kind") == kind), t.get(table), batch_id))
+        landed = store.read(table).groupBy("url", F.col(batch_id).alias("batch_id"), F.col("fetched_at").alias("batch_fetched_at"))
+        answers.append(landed.agg(F.count(F.lit(1)).alias("landed_rows")).withColumn("kind", F.lit(kind)))
+    answered = requests.join(answers[0].unionByName(answers[1]).unionByName(answers[2]), ["url", "kind"], "left")
+    return answered.select("url", "kind", "batch_id", "batch_fetched_at", F.coalesce("landed_rows", F.lit(0)).cast("long").alias("landed_rows"))
+
+
+def season_archive(spark: SparkSession, folder: str, season: str = "2025-26", store_root: str | None = None) -> DataFrame:
+    """Archive a season's player matches; other seasons in the archive stay as they are."""
+    t = Tables(spark, folder)
+    store = TableStore(spark, store_root or scratch_folder(spark, "season-archive"))
+    matches = seasons.season_matches(t.player_histories, t.player_current_status, t.fixtures, t.teams, season)
+    store.commit_parts("season_archive", matches, "season")
+    return store.read_parts("season_archive", [season])
+
+
+def manager_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return squads.manager_ranking(t.squad_picks, t.player_histories)
+
+
+def pull_yield(spark: SparkSession, folder: str) -> DataFrame:
+    return pulls.pull_yield(Tables(spark, folder).history_pulls)
+
+
+def broken_links(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.broken_links({**_typed(spark, folder), "squad_picks": Tables(spark, folder).squad_picks})
+
+
 def adhoc_league_sql(spark: SparkSession, folder: str, sql: str = adhoc.CLUB_TOP_SCORERS_SQL,
                      args: dict | None = None) -> DataFrame:
     return adhoc.run_sql(spark, _typed(spark, folder), sql, args or {"since_event": 25})

@@ -8,6 +8,8 @@ the date, both small relative to the landed data.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +40,33 @@ def typed_key_check(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+LINKS = [
+    ("player_current_status", "team_id", "teams", "id"),
+    ("fixtures", "h_team", "teams", "id"),
+    ("fixtures", "a_team", "teams", "id"),
+    ("player_histories", "player_code", "player_current_status", "code"),
+    ("player_histories", "fixture_code", "fixtures", "code"),
+    ("squad_picks", "player_code", "player_current_status", "code"),
+]
+
+
+def broken_links(tables: dict[str, DataFrame]) -> DataFrame:
+    """Ids and codes that point to no row, with the number of rows that hold them; null points nowhere."""
+    parts = []
+    for table, column, target, key in LINKS:
+        values = tables[table].groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("row_count"))
+        missing = values.join(tables[target].select(F.col(key).alias("value")), "value", "left_anti")
+        parts.append(missing.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "row_count"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+BROKEN_LINKS_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS value, count(*) AS row_count FROM {table} t "
+    f"WHERE NOT EXISTS (SELECT 1 FROM {target} o WHERE o.{key} = t.{column}) GROUP BY {column}"
+    for table, column, target, key in LINKS
+)
+
+
 def changed_since(tables: dict[str, DataFrame], since) -> DataFrame:
     """Every typed-table row inserted or changed after ``since`` (a change feed)."""
     ts = F.lit(since).cast("timestamp")
@@ -151,7 +180,7 @@ def player_cost_history(docs: DataFrame) -> DataFrame:
     comes back later opens a new version.  Found with ``lag`` over each
     player's observations, then the version starts are chained with ``lead``.
     """
-    obs = payloads.parsed_elements(docs).select("code", "doc_id", "fetched_at", "now_cost", "team_id")
+    obs = payloads.element_rows(docs).select("code", "doc_id", "fetched_at", "now_cost", "team_id")
     order = Window.partitionBy("code").orderBy("fetched_at", "doc_id")
     values = F.struct("now_cost", "team_id")
     starts = obs.withColumn("_prev", F.lag(values).over(order)).where(

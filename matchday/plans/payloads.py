@@ -1,17 +1,19 @@
 """Validating and typing landed API documents.
 
-Documents are landed as text (``doc_id, url, fetched_at, body``).  Two readings
-are used, both native Spark expressions that run on the executors:
+Documents are landed as text (``doc_id, url, fetched_at, body``) and handled in
+one pass.  Each document is dealt to a task once, and everything else happens
+inside its row, in native Spark expressions:
 
-* **Validation** parses each body with ``try_parse_json`` into a VARIANT.  It
+* **Validation** parses the body with ``try_parse_json`` into a VARIANT.  It
   fails only for malformed text, and unlike ``from_json`` it distinguishes a
   missing field (SQL NULL from ``variant_get``) from a JSON null (a variant
-  null).  Each record is checked against the fields a load needs, producing one
-  row per problem.
-* **Typing** reads only accepted documents with ``from_json`` and an explicit
+  null).  Each record is checked against the fields a load needs; repeated keys
+  are found by sorting the document's keys.
+* **Typing** reads only accepted documents, with ``from_json`` and an explicit
   schema: payload fields are declared once here and unknown fields are
-  ignored.  Decimal fields are read as text and cast to ``decimal(12,4)``, so
-  a quoted ``"5.3"`` and a bare ``5.3`` give the same exact value.
+  ignored.  Numbers are read as text and converted exactly, so a quoted ``"5.3"``
+  and a bare ``5.3`` give the same value.  A number that its column can't hold
+  (text, a fraction in a whole number, too large) is a problem, never a NULL.
 
 A document landed twice (same ``doc_id``) counts once.
 """
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchday.functions.columns import is_numeric_text, replace_apostrophes, strict_decimal
+from matchday.functions.columns import replace_apostrophes, strict_decimal, strict_whole
 
 DEC = "decimal(12,4)"
 
@@ -79,6 +81,7 @@ ELEMENT_COLUMNS = [
     ("threat", "threat", DEC),
     ("ict_index", "ict_index", DEC),
 ]
+TEAM_NULLABLE = {f for f in TEAM_FIELDS if f != "id"}
 ELEMENT_NULLABLE = {"chance_of_playing_next_round", "chance_of_playing_this_round"}
 ELEMENT_DECIMALS = [f for _, f, t in ELEMENT_COLUMNS if t == DEC]
 
@@ -86,36 +89,22 @@ ELEMENT_DECIMALS = [f for _, f, t in ELEMENT_COLUMNS if t == DEC]
 FIXTURE_REQUIRED = [
     "code", "event", "id", "team_h", "team_h_difficulty", "team_a", "team_a_difficulty", "team_h_score", "team_a_score",
 ]
-FIXTURE_PAYLOAD = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("code", T.LongType()),
-            T.StructField("event", T.IntegerType()),
-            T.StructField("id", T.LongType()),
-            T.StructField("team_h", T.LongType()),
-            T.StructField("team_h_difficulty", T.IntegerType()),
-            T.StructField("team_a", T.LongType()),
-            T.StructField("team_a_difficulty", T.IntegerType()),
-            T.StructField("team_h_score", T.IntegerType()),
-            T.StructField("team_a_score", T.IntegerType()),
-            T.StructField("finished", T.BooleanType()),
-            T.StructField("kickoff_time", T.StringType()),
-        ]
-    )
-)
+FIXTURE_COLUMNS = [
+    ("code", "bigint"), ("event", "int"), ("id", "bigint"), ("team_h", "bigint"), ("team_h_difficulty", "int"), ("team_a", "bigint"),
+    ("team_a_difficulty", "int"), ("team_h_score", "int"), ("team_a_score", "int"), ("finished", "boolean"), ("kickoff_time", "string"),
+]
 
 
-def _spark_type(t: str) -> T.DataType:
-    return {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(), DEC: T.StringType()}[t]
+def _records(columns: list[tuple[str, str]]) -> T.ArrayType:
+    """Payload records with every number read as text."""
+    return T.ArrayType(T.StructType([T.StructField(f, T.BooleanType() if t == "boolean" else T.StringType()) for f, t in columns]))
 
 
+FIXTURE_PAYLOAD = _records(FIXTURE_COLUMNS)
 BOOTSTRAP_PAYLOAD = T.StructType(
     [
-        T.StructField("teams", T.ArrayType(T.StructType([T.StructField(f, _spark_type(t)) for _, f, t in TEAM_COLUMNS]))),
-        T.StructField(
-            "elements", T.ArrayType(T.StructType([T.StructField(f, _spark_type(t)) for _, f, t in ELEMENT_COLUMNS]))
-        ),
-        T.StructField("total_players", T.StringType()),
+        T.StructField("teams", _records([(f, t) for _, f, t in TEAM_COLUMNS])),
+        T.StructField("elements", _records([(f, t) for _, f, t in ELEMENT_COLUMNS])),
     ]
 )
 
@@ -127,16 +116,6 @@ def unique_docs(docs: DataFrame) -> DataFrame:
     return docs.dropDuplicates(["doc_id"])
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition by ``key`` over all cores of the cluster.
-
-    Landed documents are small in bytes but costly to parse, so the
-    byte-based partition coalescing of adaptive execution would pack them
-    into a few tasks; a fixed partition count keeps parsing parallel.
-    """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
-
-
 def _field(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$['{name}']", "variant")
 
@@ -146,100 +125,110 @@ def _text(v: Column, name: str) -> Column:
 
 
 def _parsed(docs: DataFrame) -> DataFrame:
-    return spread(unique_docs(docs), "doc_id").select(
-        "doc_id", "url", "fetched_at", "body", F.try_parse_json("body").alias("_v")
-    )
+    """Each document once, with its parsed body; the only exchange that carries bodies.
+
+    Bodies are small in bytes but costly to parse, so they are dealt to all
+    ``spark.sql.shuffle.partitions``, which adaptive execution would merge.
+    """
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    unique = unique_docs(docs.repartition(tasks, "doc_id"))
+    return unique.select("doc_id", "url", "fetched_at", "body", F.try_parse_json("body").alias("_v"))
+
 
+def _typed(text: Column, t: str) -> Column:
+    if t == DEC:
+        return strict_decimal(text)
+    return strict_whole(text, t) if t in ("int", "bigint") else text
 
-def _problem(problem: str, field: str | None) -> Column:
+
+def _problem(problem: str, field: str | None = None) -> Column:
     return F.struct(F.lit(problem).alias("problem"), F.lit(field).cast("string").alias("field"))
 
 
-def _record_problems(rec: Column, required: list[str], nullable: set[str], decimals: list[str],
-                     null_problem: str | None = "null_value") -> Column:
+def _record_problems(rec: Column, fields: list[tuple[str, str]], nullable: set[str]) -> Column:
     """Array of (problem, field) structs for one record; empty when the record is clean."""
     checks = []
-    for f in required:
+    for f, t in fields:
         value = _field(rec, f)
         check = F.when(value.isNull(), _problem("field_missing", f))
-        if null_problem and f not in nullable:
-            check = check.when(F.is_variant_null(value), _problem(null_problem, f))
-        if f in decimals:
-            check = check.when(
-                ~F.is_variant_null(value) & ~F.coalesce(is_numeric_text(_text(rec, f)) & strict_decimal(_text(rec, f)).isNotNull(), F.lit(False)),
-                _problem("bad_number", f),
-            )
+        if f not in nullable:
+            check = check.when(F.is_variant_null(value), _problem("null_value", f))
+        if t != "string":
+            check = check.when(~F.is_variant_null(value) & _typed(_text(rec, f), t).isNull(), _problem("bad_number", f))
         checks.append(check)
     return F.array_compact(F.array(*checks))
 
 
-def _record_entries(arr: Column, scope: str, key: str, required: list[str], nullable: set[str],
-                    decimals: list[str]) -> Column:
-    """For each record of ``arr``: (scope, item = its key as text, its problems)."""
+def _checked_records(records: Column, key: str, fields: list[tuple[str, str]], nullable: set[str]) -> Column:
+    """For each record its key as text (``item``) and its ``problems``."""
     return F.transform(
-        F.coalesce(arr, F.array()),
+        F.coalesce(records, F.array()),
         lambda r: F.struct(
-            F.lit(scope).alias("scope"),
-            F.when(~F.is_variant_null(_field(r, key)), _text(r, key)).alias("item"),
-            _record_problems(r, required, nullable, decimals).alias("problems"),
+            F.when(~F.is_variant_null(_field(r, key)), _text(r, key)).alias("item"), _record_problems(r, fields, nullable).alias("problems")
         ),
     )
 
 
-def _doc_entry(condition: Column, scope: str, problem: str) -> Column:
-    return F.when(
-        condition,
-        F.struct(
-            F.lit(scope).alias("scope"),
-            F.lit(None).cast("string").alias("item"),
-            F.array(_problem(problem, None)).alias("problems"),
-        ),
-    )
+def _sorted_keys(records: str) -> Column:
+    return F.array_sort(F.filter(F.transform(records, lambda r: r["item"]), lambda item: item.isNotNull()))
 
 
-def _problem_rows(entries: DataFrame) -> DataFrame:
-    """Problems and duplicate keys from (doc_id, scope, item, problems) entries, in one aggregation.
+def _listed(scope: str, item: Column, problem: Column) -> Column:
+    return F.struct(F.lit(scope).alias("scope"), problem["problem"].alias("problem"), item.cast("string").alias("item"), problem["field"].alias("field"))
 
-    Grouping by (doc_id, scope, item) both counts repeated keys and gathers
-    each record's problems, so the documents are parsed only once upstream.
-    """
-    grouped = entries.groupBy("doc_id", "scope", "item").agg(
-        F.count(F.lit(1)).alias("_n"), F.flatten(F.collect_list("problems")).alias("_problems")
-    )
-    dup = F.when(
-        F.col("item").isNotNull() & (F.col("_n") > 1), F.array(_problem("duplicate_key", None))
-    ).otherwise(F.array())
-    return grouped.select(
-        "doc_id", "scope", "item", F.explode(F.concat("_problems", dup)).alias("p")
-    ).select("doc_id", "scope", F.col("p.problem").alias("problem"), "item", F.col("p.field").alias("field"))
 
+def _document_problem(condition: Column, scope: str, problem: str) -> Column:
+    return F.when(condition, _listed(scope, F.lit(None), _problem(problem)))
 
-def bootstrap_problems(docs: DataFrame) -> DataFrame:
-    """Every problem of every bootstrap document, with the part it concerns.
 
-    ``scope`` is ``document``, ``team`` or ``element``: the teams load is blocked
-    by document and team problems (a null team field other than ``id`` is only
-    reported), the players load by document and element problems.  Each body
-    is parsed once; its records are checked inside one projection.
+def _listed_records(scope: str, records: str, keys: str) -> Column:
+    """All problems of checked records, and every key that occurs twice among the sorted ``keys``."""
+    own = F.flatten(F.transform(records, lambda r: F.transform(r["problems"], lambda p: _listed(scope, r["item"], p))))
+    repeated = F.filter(keys, lambda item, i: (i > 0) & item.eqNullSafe(F.get(keys, i - 1)))
+    return F.concat(own, F.transform(F.array_distinct(repeated), lambda item: _listed(scope, item, _problem("duplicate_key"))))
+
+
+def _checked_bootstrap(docs: DataFrame) -> tuple[DataFrame, Column]:
+    """The documents, each once, and an expression over them that lists their problems.
+
+    The list is an expression, not a column, so that it goes straight into the
+    generator that consumes it and Spark doesn't evaluate it a second time.
     """
-    parsed = _parsed(docs)
     is_object = F.col("_v").isNotNull() & F.col("body").rlike(r"^\s*\{")
-    teams = F.when(is_object, F.try_variant_get("_v", "$.teams", "array<variant>"))
-    elements = F.when(is_object, F.try_variant_get("_v", "$.elements", "array<variant>"))
-    doc_level = F.array_compact(
+    parsed = _parsed(docs).select(
+        "*",
+        is_object.alias("_object"),
+        F.when(is_object, F.try_variant_get("_v", "$.teams", "array<variant>")).alias("_team_array"),
+        F.when(is_object, F.try_variant_get("_v", "$.elements", "array<variant>")).alias("_element_array"),
+    )
+    checked = parsed.select(
+        "doc_id", "url", "fetched_at", "body", "_object",
+        F.col("_team_array").isNull().alias("_no_teams"),
+        F.col("_element_array").isNull().alias("_no_elements"),
+        _checked_records(F.col("_team_array"), "id", [(f, t) for _, f, t in TEAM_COLUMNS], TEAM_NULLABLE).alias("_teams"),
+        _checked_records(F.col("_element_array"), "code", [(f, t) for _, f, t in ELEMENT_COLUMNS], ELEMENT_NULLABLE).alias("_elements"),
+    )
+    checked = checked.select("*", _sorted_keys("_teams").alias("_team_keys"), _sorted_keys("_elements").alias("_element_keys"))
+    of_document = F.array_compact(
         F.array(
-            _doc_entry(~is_object, "document", "not_json"),
-            _doc_entry(is_object & teams.isNull(), "team", "no_teams"),
-            _doc_entry(is_object & elements.isNull(), "element", "no_elements"),
+            _document_problem(~F.col("_object"), "document", "not_json"),
+            _document_problem(F.col("_object") & F.col("_no_teams"), "team", "no_teams"),
+            _document_problem(F.col("_object") & F.col("_no_elements"), "element", "no_elements"),
         )
     )
-    entries = F.concat(
-        doc_level,
-        _record_entries(teams, "team", "id", TEAM_FIELDS, set(), []),
-        _record_entries(elements, "element", "code", [f for _, f, _ in ELEMENT_COLUMNS], ELEMENT_NULLABLE,
-                        ELEMENT_DECIMALS),
+    return checked, F.concat(
+        of_document, _listed_records("team", "_teams", "_team_keys"), _listed_records("element", "_elements", "_element_keys")
     )
-    return _problem_rows(parsed.select("doc_id", F.inline(entries)))
+
+
+def bootstrap_problems(docs: DataFrame) -> DataFrame:
+    """Every problem of every bootstrap document, with the part it concerns.
+
+    ``scope`` is ``document``, ``team`` or ``element``: the teams load is blocked
+    by document and team problems, the players load by document and element ones.
+    """
+    checked, problems = _checked_bootstrap(docs)
+    return checked.select("doc_id", F.inline(problems)).select("doc_id", "scope", "problem", "item", "field")
 
 
 def bootstrap_violations(docs: DataFrame) -> DataFrame:
@@ -247,13 +236,7 @@ def bootstrap_violations(docs: DataFrame) -> DataFrame:
     return bootstrap_problems(docs).select(*VIOLATION_COLUMNS).distinct()
 
 
-def _blocks_teams() -> Column:
-    is_team_null = (F.col("problem") == "null_value") & (F.col("field") != "id")
-    return F.col("scope").isin("document", "team") & ~is_team_null
-
-
-def _blocks_players() -> Column:
-    return F.col("scope").isin("document", "element")
+BLOCKING = {"teams": ("document", "team"), "players": ("document", "element")}
 
 
 def rejected_bootstrap_docs(docs: DataFrame, target: str, problems: DataFrame | None = None) -> DataFrame:
@@ -261,107 +244,102 @@ def rejected_bootstrap_docs(docs: DataFrame, target: str, problems: DataFrame |
 
     ``problems`` may pass in ``bootstrap_problems(docs)`` computed once for several loads.
     """
-    blocks = _blocks_teams() if target == "teams" else _blocks_players()
     return (
         (bootstrap_problems(docs) if problems is None else problems)
-        .where(blocks)
+        .where(F.col("scope").isin(*BLOCKING[target]))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set(F.concat_ws(":", "problem", "field"))).alias("problems"))
     )
 
 
-def accepted_bootstrap_docs(docs: DataFrame, target: str, problems: DataFrame | None = None) -> DataFrame:
-    """The documents (one row per doc_id) that the ``teams`` or ``players`` load accepts."""
-    rejected = rejected_bootstrap_docs(docs, target, problems).select("doc_id")
-    return unique_docs(docs).join(rejected, "doc_id", "left_anti")
-
-
-def typed_bootstrap(docs: DataFrame) -> DataFrame:
-    """``from_json`` of bootstrap bodies with the declared payload schema."""
-    return docs.select("doc_id", "url", "fetched_at", F.from_json("body", BOOTSTRAP_PAYLOAD).alias("doc"))
+def _accepted_records(docs: DataFrame, target: str, part: str, problems: DataFrame | None) -> DataFrame:
+    """Records of one ``part`` of all accepted documents, as texts in ``r``."""
+    if problems is None:
+        docs, listed = _checked_bootstrap(docs)
+        accepted = ~F.exists(listed, lambda p: p["scope"].isin(*BLOCKING[target]))
+    else:
+        docs = unique_docs(docs).join(rejected_bootstrap_docs(docs, target, problems).select("doc_id"), "doc_id", "left_anti")
+        accepted = F.lit(True)
+    records = F.from_json("body", BOOTSTRAP_PAYLOAD)[part]
+    return docs.select("doc_id", "url", "fetched_at", F.explode(F.when(accepted, records)).alias("r"))
 
 
-def _typed(c: Column, t: str) -> Column:
-    return strict_decimal(c) if t == DEC else c
+def team_rows(docs: DataFrame, problems: DataFrame | None = None) -> DataFrame:
+    """One typed row per team per document the teams load accepts: doc_id, url, fetched_at, then the teams columns."""
+    typed = _accepted_records(docs, "teams", "teams", problems)
+    return typed.select("doc_id", "url", "fetched_at", *[_typed(F.col(f"r.{f}"), t).alias(c) for c, f, t in TEAM_COLUMNS])
 
 
-def team_rows(accepted_docs: DataFrame) -> DataFrame:
-    """One typed row per team per accepted document: doc_id, url, fetched_at, then the teams columns."""
-    typed = typed_bootstrap(accepted_docs).select("doc_id", "url", "fetched_at", F.explode("doc.teams").alias("t"))
-    return typed.select("doc_id", "url", "fetched_at", *[F.col(f"t.{f}").alias(c) for c, f, _ in TEAM_COLUMNS])
-
-
-def element_rows(accepted_docs: DataFrame) -> DataFrame:
-    """One typed row per player per accepted document, mapped to player_current_status columns."""
-    typed = typed_bootstrap(accepted_docs).select("doc_id", "url", "fetched_at", F.explode("doc.elements").alias("e"))
+def element_rows(docs: DataFrame, problems: DataFrame | None = None) -> DataFrame:
+    """One typed row per player per document the players load accepts, mapped to player_current_status columns."""
+    typed = _accepted_records(docs, "players", "elements", problems)
     cols = []
     for c, f, t in ELEMENT_COLUMNS:
-        value = _typed(F.col(f"e.{f}"), t)
+        value = _typed(F.col(f"r.{f}"), t)
         if c in ("first_name", "second_name"):
             value = replace_apostrophes(value)
         cols.append(value.alias(c))
     return typed.select("doc_id", "url", "fetched_at", *cols)
 
 
-def parsed_elements(docs: DataFrame) -> DataFrame:
-    """Typed rows of every bootstrap document the players load would accept."""
-    return element_rows(accepted_bootstrap_docs(docs, "players"))
-
-
 # ------------------------------------------------------------------ fixtures
 
 
-def fixture_violations(docs: DataFrame) -> DataFrame:
-    """Distinct (doc_id, problem, item, field) rows that make a fixtures document unfit to load.
-
-    As for bootstrap documents, each body is parsed once and its records are
-    checked in one projection; one aggregation adds the repeated codes.
-    """
-    parsed = _parsed(docs)
-    records = F.try_variant_get("_v", "$", "array<variant>")
-    doc_level = F.array_compact(
+def _checked_fixtures(docs: DataFrame) -> tuple[DataFrame, Column]:
+    """As ``_checked_bootstrap`` for weekly fixtures documents."""
+    parsed = _parsed(docs).select("*", F.try_variant_get("_v", "$", "array<variant>").alias("_array"))
+    required = [(f, t) for f, t in FIXTURE_COLUMNS if f in FIXTURE_REQUIRED]
+    checked = parsed.select(
+        "doc_id", "url", "fetched_at", "body",
+        F.col("_v").isNull().alias("_no_json"),
+        F.col("_array").isNull().alias("_no_array"),
+        _checked_records(F.col("_array"), "code", required, set(FIXTURE_REQUIRED) - {"code"}).alias("_fixtures"),
+    )
+    checked = checked.select("*", _sorted_keys("_fixtures").alias("_keys"))
+    of_document = F.array_compact(
         F.array(
-            _doc_entry(F.col("_v").isNull(), "document", "not_json"),
-            _doc_entry(F.col("_v").isNotNull() & records.isNull(), "document", "not_array"),
+            _document_problem(F.col("_no_json"), "document", "not_json"),
+            _document_problem(~F.col("_no_json") & F.col("_no_array"), "document", "not_array"),
         )
     )
-    record_level = F.transform(
-        F.coalesce(records, F.array()),
-        lambda r: F.struct(
-            F.lit("fixture").alias("scope"),
-            F.when(~F.is_variant_null(_field(r, "code")), _text(r, "code")).alias("item"),
-            F.array_compact(
-                F.array(
-                    *[F.when(_field(r, f).isNull(), _problem("field_missing", f)) for f in FIXTURE_REQUIRED],
-                    F.when(F.is_variant_null(_field(r, "code")), _problem("null_key", None)),
-                )
-            ).alias("problems"),
-        ),
-    )
-    rows = _problem_rows(parsed.select("doc_id", F.inline(F.concat(doc_level, record_level))))
-    item = F.when(F.col("problem") == "null_key", F.lit(None).cast("string")).otherwise(F.col("item"))
-    return rows.select("doc_id", "problem", item.alias("item"), "field").distinct()
+    return checked, F.concat(of_document, _listed_records("fixture", "_fixtures", "_keys"))
+
+
+def fixture_violations(docs: DataFrame) -> DataFrame:
+    """Distinct (doc_id, problem, item, field) rows that make a fixtures document unfit to load."""
+    checked, problems = _checked_fixtures(docs)
+    is_null_key = F.col("problem") == "null_value"  # only the code is checked for null
+    return checked.select("doc_id", F.inline(problems)).select(
+        "doc_id",
+        F.when(is_null_key, "null_key").otherwise(F.col("problem")).alias("problem"),
+        "item",
+        F.when(~is_null_key, F.col("field")).alias("field"),
+    ).distinct()
 
 
-def accepted_fixture_docs(docs: DataFrame, violations: DataFrame | None = None) -> DataFrame:
-    rejected = (fixture_violations(docs) if violations is None else violations).select("doc_id")
-    return unique_docs(docs).join(rejected, "doc_id", "left_anti")
+def _fixture_fields(records: DataFrame) -> DataFrame:
+    return records.select("doc_id", "url", "fetched_at", *[_typed(F.col(f"r.{f}"), t).alias(f) for f, t in FIXTURE_COLUMNS])
 
 
 def fixture_records(docs: DataFrame) -> DataFrame:
     """Every record of every document whose body is a JSON array (no other validation)."""
-    parsed = docs.select(
-        "doc_id", "url", "fetched_at", F.from_json("body", FIXTURE_PAYLOAD).alias("fx"),
-        F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>").isNotNull().alias("_is_array"),
-    ).where("_is_array")
-    return parsed.select("doc_id", "url", "fetched_at", F.explode("fx").alias("r")).select(
-        "doc_id", "url", "fetched_at", "r.*"
-    )
+    is_array = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>").isNotNull()
+    records = F.explode(F.when(is_array, F.from_json("body", FIXTURE_PAYLOAD)))
+    return _fixture_fields(docs.select("doc_id", "url", "fetched_at", records.alias("r")))
+
 
+def fixture_rows(docs: DataFrame, violations: DataFrame | None = None) -> DataFrame:
+    """Typed fixture rows of accepted documents, scores kept as landed (NULL stays NULL).
 
-def fixture_rows(accepted_docs: DataFrame) -> DataFrame:
-    """Typed fixture rows of accepted documents, scores kept as landed (NULL stays NULL)."""
-    recs = fixture_records(accepted_docs)
+    ``violations`` may pass in ``fixture_violations(docs)`` already computed.
+    """
+    if violations is None:
+        docs, listed = _checked_fixtures(docs)
+        accepted = F.size(listed) == 0
+    else:
+        docs, accepted = unique_docs(docs).join(violations.select("doc_id"), "doc_id", "left_anti"), F.lit(True)
+    records = F.explode(F.when(accepted, F.from_json("body", FIXTURE_PAYLOAD)))
+    recs = _fixture_fields(docs.select("doc_id", "url", "fetched_at", records.alias("r")))
     return recs.select(
         "doc_id",
         "url",
@@ -380,11 +358,6 @@ def fixture_rows(accepted_docs: DataFrame) -> DataFrame:
     )
 
 
-def parsed_fixtures(docs: DataFrame) -> DataFrame:
-    """Typed rows of every fixtures document the fixtures load would accept."""
-    return fixture_rows(accepted_fixture_docs(docs))
-
-
 # Reference SQL (DuckDB, tables as views) for the document checks.
 def _sql_list(names) -> str:
     return "[" + ", ".join(f"'{n}'" for n in names) + "]"
@@ -417,7 +390,7 @@ fields AS (
 ),
 checked AS (
     SELECT doc_id, item, field, json_extract(r, '$."' || field || '"') AS v,
-           field IN {tuple(ELEMENT_NULLABLE)} AND kind = 'element' AS nullable,
+           CASE kind WHEN 'team' THEN field <> 'id' ELSE field IN {tuple(ELEMENT_NULLABLE)} END AS nullable,
            field IN {tuple(ELEMENT_DECIMALS)} AND kind = 'element' AS is_decimal
     FROM fields
 )

@@ -9,7 +9,7 @@ crosses the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.functions.columns import utc_date
@@ -102,6 +102,39 @@ def heavy_pulled_players_approx(pulls: DataFrame, share: float = 0.01) -> DataFr
     return counts.where(F.col("est_rows") >= total * F.lit(share))
 
 
+def pull_yield(pulls: DataFrame) -> DataFrame:
+    """Per player, how many pulls brought a match or a value that the pull before didn't have.
+
+    A pull landed twice counts once; rows without player or match are skipped.
+    """
+    rows = pulls.where("element IS NOT NULL AND fixture IS NOT NULL").dropDuplicates(["pull_id", "element", "fixture"])
+    values = F.struct(*[F.col(c) for c in history_fields(pulls)])
+    before = F.lag(values).over(Window.partitionBy("element", "fixture").orderBy("fetched_at", "pull_id"))
+    seen = rows.select("element", "pull_id", F.when(before.isNull() | ~before.eqNullSafe(values), F.col("fetched_at")).alias("news_at"))
+    per_pull = seen.groupBy("element", "pull_id").agg(F.max("news_at").alias("news_at"))
+    useful = F.count("news_at")
+    idle = (F.count(F.lit(1)) - useful).cast("decimal(18,0)") / F.count(F.lit(1)).cast("decimal(18,0)")
+    return per_pull.groupBy("element").agg(
+        F.count(F.lit(1)).alias("pulls"),
+        useful.alias("useful_pulls"),
+        F.round(idle, 4).cast("decimal(10,4)").alias("idle_share"),
+        F.max("news_at").alias("last_news_at"),
+    )
+
+
+PULL_YIELD_SQL = """
+WITH r AS (SELECT DISTINCT * FROM history_pulls WHERE element IS NOT NULL AND fixture IS NOT NULL),
+v AS (SELECT element, pull_id, fetched_at, row(*COLUMNS(* EXCLUDE (pull_id, fetched_at, url))) AS v,
+             lag(row(*COLUMNS(* EXCLUDE (pull_id, fetched_at, url)))) OVER (PARTITION BY element, fixture ORDER BY fetched_at, pull_id) AS b,
+             row_number() OVER (PARTITION BY element, fixture ORDER BY fetched_at, pull_id) AS n FROM r)
+SELECT element, count(DISTINCT pull_id) AS pulls, count(DISTINCT CASE WHEN n = 1 OR v IS DISTINCT FROM b THEN pull_id END) AS useful_pulls,
+       CAST(round(CAST(pulls - useful_pulls AS DECIMAL(18, 0)) / pulls, 4) AS DECIMAL(10, 4)) AS idle_share,
+       max(CASE WHEN n = 1 OR v IS DISTINCT FROM b THEN fetched_at END) AS last_news_at
+FROM v GROUP BY element
+"""
+
+
+
 # Reference SQL (DuckDB, tables as views) for the pull monitoring queries.
 PULL_COUNTS_PER_PLAYER_SQL = """
 WITH u AS (SELECT DISTINCT ON (pull_id, fixture) * FROM history_pulls),

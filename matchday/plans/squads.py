@@ -56,6 +56,39 @@ def squad_points(picks: DataFrame, histories: DataFrame, since_event: int = 1) -
     )
 
 
+def manager_ranking(picks: DataFrame, histories: DataFrame) -> DataFrame:
+    """Every squad's points, total and rank after every week, and the places gained since the week before.
+
+    Ranks come from the number of squads per total, which stays small, so no
+    task has to sort all squads.  The weeks of a season are listed first.
+    """
+    weeks = [r[0] for r in histories.select("event").where("event IS NOT NULL").distinct().orderBy("event").collect()]
+    squads = picks.select("squad_id").distinct().select("squad_id", F.explode(F.lit(weeks).cast("array<int>")).alias("event"))
+    season = Window.partitionBy("squad_id").orderBy("event")
+    points = squads.join(squad_points(picks, histories, since_event=min(weeks, default=1)), ["squad_id", "event"], "left")
+    points = points.select("squad_id", "event", F.coalesce("points", F.lit(0)).cast("long").alias("points"))
+    points = points.withColumn("total_points", F.sum("points").over(season))
+    better = Window.partitionBy("event").orderBy(F.desc("total_points")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = points.groupBy("event", "total_points").agg(F.count(F.lit(1)).alias("n"))
+    ranks = totals.select("event", "total_points", (1 + F.coalesce(F.sum("n").over(better), F.lit(0))).alias("overall_rank"))
+    ranked = points.join(ranks, ["event", "total_points"])
+    gained = F.lag("overall_rank").over(season) - F.col("overall_rank")
+    return ranked.select("squad_id", "event", "points", "total_points", "overall_rank", gained.alias("places_gained"))
+
+
+MANAGER_RANKING_SQL = """
+WITH weeks AS (SELECT DISTINCT event FROM player_histories WHERE event IS NOT NULL),
+picks AS (SELECT DISTINCT squad_id, player_code FROM squad_picks),
+scored AS (SELECT p.squad_id, h.event, sum(h.points) AS points FROM picks p JOIN player_histories h USING (player_code) GROUP BY ALL),
+totals AS (
+    SELECT s.squad_id, w.event, CAST(coalesce(c.points, 0) AS BIGINT) AS points,
+           CAST(sum(coalesce(c.points, 0)) OVER (PARTITION BY s.squad_id ORDER BY w.event) AS BIGINT) AS total_points
+    FROM (SELECT DISTINCT squad_id FROM picks) s CROSS JOIN weeks w LEFT JOIN scored c ON c.squad_id = s.squad_id AND c.event = w.event
+), ranked AS (SELECT *, rank() OVER (PARTITION BY event ORDER BY total_points DESC) AS overall_rank FROM totals)
+SELECT *, lag(overall_rank) OVER (PARTITION BY squad_id ORDER BY event) - overall_rank AS places_gained FROM ranked
+"""
+
+
 def squad_check(picks: DataFrame, players: DataFrame, budget: int = 1000, max_per_club: int = 3) -> DataFrame:
     """Each squad's cost against ``budget`` and its largest club count against ``max_per_club``."""
     info = players.select(

@@ -14,13 +14,13 @@ the same request list from the landing archive with a join instead of HTTP.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LANDED_SCHEMA = "url string, fetched_at timestamp, body string"
-
+LANDED_SCHEMA = "url string, fetched_at timestamp, body string, error string"
 
 
 def http_get(url: str, timeout: float = 30.0) -> str:
@@ -31,24 +31,23 @@ def http_get(url: str, timeout: float = 30.0) -> str:
         return response.read().decode("utf-8")
 
 
-def fetch_documents(urls: DataFrame, fetch: Callable[[str], str], tasks: int | None = None) -> DataFrame:
-    """``(url, fetched_at, body)`` for each distinct url, fetched on the executors.
+def fetch_documents(urls: DataFrame, fetch: Callable[[str], str], tasks: int = 8) -> DataFrame:
+    """``(url, fetched_at, body, error)`` for each distinct url, fetched on the executors.
 
-    ``tasks`` caps how many requests run at once (one sequential stream of
-    requests per task).
+    At most ``tasks`` requests run at once, each task sending one after another.
+    A request that fails has a null body and says why in ``error``; the others
+    go on.  Every answer is passed on before the next request is sent.
     """
-    todo = urls.select("url").distinct()
-    todo = todo.repartition(tasks) if tasks else todo
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            bodies, times = [], []
-            for url in batch["url"]:
-                bodies.append(fetch(url))
-                times.append(pd.Timestamp.now(tz="UTC"))
-            yield pd.DataFrame({"url": batch["url"], "fetched_at": times, "body": bodies})
+        for url in (url for batch in batches for url in batch["url"]):
+            try:
+                body, error = fetch(url), None
+            except Exception as problem:  # whatever an endpoint does, the round goes on
+                body, error = None, f"{type(problem).__name__}: {problem}"
+            yield pd.DataFrame({"url": [url], "fetched_at": [pd.Timestamp.now(tz="UTC")], "body": [body], "error": [error]})
 
-    return todo.mapInPandas(run, LANDED_SCHEMA)
+    return urls.select("url").distinct().repartition(tasks).mapInPandas(run, LANDED_SCHEMA)
 
 
 def league_bases(landed: DataFrame) -> DataFrame:
@@ -87,3 +86,25 @@ def history_documents(pulls: DataFrame) -> DataFrame:
     return per_pull.select(
         F.col("pull_id").alias("doc_id"), "url", "fetched_at", F.to_json(F.struct("history")).alias("body")
     )
+
+
+def all_requests(bootstraps: DataFrame, players: DataFrame, elements: DataFrame) -> DataFrame:
+    """``(url, kind)`` of one complete round: each league's bootstrap, its 38 weeks and a summary per known player.
+
+    ``bootstraps`` holds landed bootstrap urls, ``elements`` the players (``url, id``)
+    that each league's latest acceptable bootstrap lists.
+    """
+    ending = "bootstrap-static/"
+    leagues = bootstraps.select("url").where(F.col("url").endswith(ending)).distinct()
+    base = F.expr(f"left(url, length(url) - {len(ending)})")
+    weeks = fixture_week_urls(leagues.select(base.alias("base")))
+    known = elements.join(players.select("id"), "id", "left_semi").where(F.col("url").endswith(ending))
+    summaries = known.select(F.concat(base, F.lit("element-summary/"), F.col("id").cast("string"), F.lit("/")).alias("url"))
+    kinds = [(leagues, "bootstrap"), (weeks, "fixtures"), (summaries, "summary")]
+    return reduce(DataFrame.unionByName, [urls.select("url", F.lit(kind).alias("kind")) for urls, kind in kinds]).distinct()
+
+
+def newest_batches(urls: DataFrame, landed: DataFrame, batch_id: str) -> DataFrame:
+    """All landed rows, each once, of the newest batch of every url (the larger id on ties)."""
+    newest = landed.groupBy("url").agg(F.max(F.struct("fetched_at", batch_id)).alias("newest")).join(urls.select("url"), "url", "left_semi")
+    return landed.join(newest.select(f"newest.{batch_id}"), batch_id, "left_semi").distinct()

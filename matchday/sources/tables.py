@@ -7,7 +7,7 @@ Plain Parquet has no ``MERGE``, and overwriting a path that the same plan reads
 destroys it.  ``TableStore`` therefore writes every new state of a table to a
 fresh numbered version directory and treats the highest version that has a
 ``_SUCCESS`` marker as current.  A failed write leaves no marker, so the table
-stays as it was.
+stays as it was.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TYPED_TABLES = ("teams", "fixtures", "player_current_status", "player_histories")
 LANDING_TABLES = ("bootstrap_docs", "fixture_docs", "history_pulls")
@@ -137,24 +138,51 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
         return self.spark.read.parquet(path)
 
-    def commit(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the next version of ``name`` and return its path."""
+    def _next(self, name: str) -> int:
         fs, base = _fs(self.spark, self._dir(name))
-        taken = []
-        if fs.exists(base):
-            for status in fs.listStatus(base):
-                m = _VERSION.match(status.getPath().getName())
-                if m:
-                    taken.append(int(m.group(1)))
-        path = f"{self._dir(name)}/v={max(taken, default=0) + 1}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        names = [status.getPath().getName() for status in fs.listStatus(base)] if fs.exists(base) else []
+        return 1 + max((int(m.group(1)) for m in map(_VERSION.match, names) if m), default=0)
+
+    def commit(self, name: str, df: DataFrame, rejected: DataFrame | None = None) -> str:
+        """Write ``df`` as the next version of ``name`` and return its path.
+
+        ``rejected`` lists the batches this version leaves out.  It is written
+        first, into a hidden folder of the version, so both appear at once.
+        """
+        path = f"{self._dir(name)}/v={self._next(name)}"
+        if rejected is not None:
+            rejected.write.mode("errorifexists").parquet(f"{path}/_rejected")
+        df.write.mode("append").parquet(path)
         return path
 
+    def rejected(self, name: str) -> DataFrame:
+        """The batches that the current version of ``name`` leaves out."""
+        return self.spark.read.parquet(f"{self.current_path(name)}/_rejected")
+
+    def commit_parts(self, name: str, df: DataFrame, column: str) -> None:
+        """Replace those parts of ``name`` for whose values of ``column`` ``df`` has rows; other parts stay."""
+        parted = df.withColumn("part", F.coalesce(F.col(column).cast("string"), F.lit("null")))
+        parted.write.mode("errorifexists").partitionBy("part").parquet(f"{self._dir(name)}/v={self._next(name)}")
+
+    def read_parts(self, name: str, parts: list[str] | None = None) -> DataFrame:
+        """The newest state of all parts, or of the given ones, of a table written by ``commit_parts``."""
+        newest = {}
+        for version in self.versions(name):
+            fs, path = _fs(self.spark, f"{self._dir(name)}/v={version}")
+            for status in fs.listStatus(path):
+                folder = status.getPath()
+                if folder.getName().startswith("part="):
+                    newest[folder.getName().removeprefix("part=")] = folder.toString()
+        wanted = [path for part, path in newest.items() if parts is None or part in parts]
+        if not wanted:
+            raise FileNotFoundError(f"table {name} has no such part under {self.root}")
+        return self.spark.read.parquet(*wanted)
+
     def seed(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the first version if the table has none yet (idempotent create)."""
         current = self.current_path(name)
         return current if current else self.commit(name, df)
 
+    def create(self, name: str, schema: str) -> str:
+        """Create an empty table with the given columns if it doesn't exist yet."""
+        return self.seed(name, self.spark.createDataFrame([], schema))

@@ -44,7 +44,7 @@ def test_bootstrap_violations(spark):
 
 def test_quoted_and_bare_decimals_are_exact(spark):
     docs = _docs(spark, [league.bootstrap_body()])
-    rows = {r["code"]: r for r in payloads.parsed_elements(docs).collect()}
+    rows = {r["code"]: r for r in payloads.element_rows(docs).collect()}
     assert rows[101]["creativity"] == Decimal("5.5000") and rows[101]["influence"] == Decimal("10.2000")
     assert rows[101]["point_per_game"] == Decimal("1.2000") and rows[101]["threat"] == Decimal("3.0000")
     assert rows[101]["second_name"] == "O Neil" and rows[104]["second_name"] == "Müller"
@@ -122,3 +122,31 @@ def test_later_pull_corrects_bonus(spark):
     assert (out["points"], out["bonus"]) == (9, 3)
     assert out["created_at"] < out["updated_at"]
     assert F is not None
+
+
+# Made-up damage: whole numbers that their column can't hold as they are.
+@pytest.mark.parametrize("value, stored", [("48", 48), (48.0, 48), (48.5, None), (3000000000, None), ("x", None), (True, None)])
+def test_whole_numbers_are_stored_exactly_or_rejected(spark, value, stored):
+    body = league.bootstrap_body(now_cost=value)
+    docs = _docs(spark, [body])
+    costs = {r["now_cost"] for r in payloads.element_rows(docs).collect()}
+    problems = {(r["problem"], r["field"]) for r in payloads.bootstrap_violations(docs).collect()}
+    assert (costs, problems) == (({stored}, set()) if stored else (set(), {("bad_number", "now_cost")}))
+
+
+@pytest.mark.parametrize("value, stored", [("4", 4), (2.5, None), (3000000000, None)])
+def test_numbers_of_teams_and_fixtures_are_exact_too(spark, value, stored):
+    team = {"id": 1, "name": "Alpha", "short_name": "ALP", "strength": value, "strength_overall_home": 1, "strength_overall_away": 1}
+    teams = payloads.team_rows(_docs(spark, [json.dumps({"teams": [team], "elements": []})])).collect()
+    assert [r["strength"] for r in teams] == ([stored] if stored else [])
+    match = dict.fromkeys(payloads.FIXTURE_REQUIRED, 1) | {"team_h_score": value}
+    docs = _docs(spark, [json.dumps([match])])
+    assert [r["h_score"] for r in payloads.fixture_rows(docs).collect()] == ([stored] if stored else [])
+    assert _violations(payloads.fixture_violations(docs)) == (set() if stored else {(1, "bad_number", "1", "team_h_score")})
+
+
+def test_a_team_may_lack_everything_but_its_id(spark):
+    team = dict.fromkeys(payloads.TEAM_FIELDS) | {"id": 7}
+    docs = _docs(spark, [json.dumps({"teams": [team], "elements": []})])
+    assert payloads.bootstrap_violations(docs).isEmpty()
+    assert [(r["id"], r["name"], r["strength"]) for r in payloads.team_rows(docs).collect()] == [(7, None, None)]

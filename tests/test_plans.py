@@ -1,10 +1,13 @@
 """Physical plans: the jobs stay in the JVM, never build cartesian products, and prune their scans."""
 
+import re
+
 import numpy as np
 import pytest
 
 from matchday import jobs
-from matchday.plans import results
+from matchday.plans import loads, payloads, results
+from matchday.sources.tables import Tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -72,3 +75,17 @@ def test_colley_rates_leagues_of_any_size(spark, monkeypatch):
     assert sorted((r["team"], r["component"]) for r in rows) == [*((i, 0) for i in range(n)), (900, 900), (901, 900)]
     assert [r["rating"] for r in rows] == pytest.approx([expected[r["team"]] for r in rows], abs=1e-9)
     assert sum(r["matches"] for r in rows) == 2 * len(games)
+
+
+@pytest.mark.parametrize("name", ["load_teams_rows", "load_players_rows", "load_fixtures_rows", "bootstrap_violations", "fixture_doc_violations"])
+def test_documents_are_shuffled_once(spark, folder, name):
+    t = Tables(spark, folder)
+    df = {
+        "load_teams_rows": lambda: loads.load_teams(t.teams, t.bootstrap_docs),
+        "load_players_rows": lambda: loads.load_players(t.player_current_status, t.bootstrap_docs),
+        "load_fixtures_rows": lambda: loads.load_fixtures(t.fixtures, t.fixture_docs),
+        "bootstrap_violations": lambda: payloads.bootstrap_violations(t.bootstrap_docs),
+        "fixture_doc_violations": lambda: payloads.fixture_violations(t.fixture_docs),
+    }[name]()
+    exchanges = re.findall(r"\) Exchange\n(?:.*\n)*?Input.*: \[(.*)\]", _formatted(df))
+    assert sum("body#" in columns for columns in exchanges) == 1
