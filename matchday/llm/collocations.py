@@ -29,7 +29,8 @@ from matchday.sources.tables import written
 BREAKS = byte_set(*[(ord(c), ord(c)) for c in ".,;:!?"], (0x0A, 0x0D))
 GAPS = byte_set((0x20, 0x20), (0x09, 0x09)) | BREAKS
 PART_MASS = 1 << 22  # n-grams that one summary has to cover, on average
-HELD = 1 << 20  # different n-grams that a task sums before it passes them on
+HELD = 1 << 19  # different n-grams that a task sums before it passes them on
+NAMED = 1 << 18  # the same, with their words
 SPARE = 4  # a summary has this many times the counters it needs, so few rare n-grams survive
 NO_LANGUAGE = "und"
 
@@ -97,7 +98,7 @@ def _language_hashes(batch: pa.RecordBatch) -> np.ndarray:
 
 def _same_piece(words: Words) -> np.ndarray:
     """A number that is equal for words of one piece only, a text's part without sentence signs."""
-    return np.concatenate([[0], np.cumsum(BREAKS[words.data])])[words.starts] + words.texts
+    return np.concatenate([[0], np.cumsum(BREAKS[words.data], dtype=np.int32)])[words.starts] + words.texts
 
 
 def _grams(words: Words, languages: np.ndarray, known: list[HashSet], size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -177,7 +178,7 @@ def _exact_counts(docs: DataFrame, known: list[HashSet]) -> DataFrame:
                         phrase = b" ".join(raw[words.starts[place] : words.ends[place + size - 1]].split())
                         names[key] = (languages[words.texts[place]], size, phrase.decode())
                     totals[key] += n
-            if len(totals) > HELD:
+            if len(totals) > NAMED:
                 yield rows(totals, names)
                 totals.clear()
                 names.clear()

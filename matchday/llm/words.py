@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 BLOCK_BYTES = 1 << 20
 MIN_BITS, MAX_BITS = 15, 28  # a set takes 4 KB to 32 MB
 BUCKET_BITS = 1 << 15  # what one value of bitmap_construct_agg covers
