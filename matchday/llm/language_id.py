@@ -6,8 +6,10 @@ whose model needs the fewest nats per character.  Held-back labelled documents
 calibrate two things: how likely a choice is right, given its lead over the
 second best, and from which cross-entropy on a text fits no known language.
 
-An n-gram is one integer with 12 bits per character.  The models of all
-languages share sorted arrays of these integers, so one binary search gives a
+An n-gram is one integer with 12 bits per symbol.  Frequent letters are one
+symbol; where training met more letters than there are symbols, as in languages
+with very many characters, the rarer ones are two.  The models of all languages
+share sorted arrays of these integers, so one binary search gives a
 character's probability in every language.
 """
 
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 ORDER = 5
 BITS = 12
+SINGLE = (1 << BITS) - 64  # symbols from here on start a pair
 DISCOUNT = 0.75
 UNKNOWN = "und"
 
@@ -63,7 +66,8 @@ class Models:
     """The languages' models in shared arrays, one entry per order from 1 to ORDER."""
 
     languages: list[str]
-    alphabet: np.ndarray  # sorted letters; a letter's symbol is its place + 2
+    alphabet: np.ndarray  # sorted letters
+    codes: np.ndarray  # their numbers from 2, frequent letters first
     keys: list[np.ndarray]  # sorted n-grams seen in any language
     logs: list[np.ndarray]  # their log probability in each language
     contexts: list[np.ndarray]  # sorted contexts of the order
@@ -79,7 +83,13 @@ class Models:
         if not len(self.alphabet):
             return np.minimum(letters, 1).astype(np.int64)
         at, known = _find(self.alphabet, letters)
-        return np.where(letters == 0, 0, np.where(known, at + 2, 1))
+        codes = np.where(letters == 0, 0, np.where(known, self.codes[at], 1))
+        paired = codes >= SINGLE
+        if not paired.any():
+            return codes
+        first = np.where(paired, SINGLE + (codes - SINGLE >> BITS), codes)
+        both = np.stack([first, codes - SINGLE & (1 << BITS) - 1], axis=1)
+        return both[np.stack([np.ones_like(paired), paired], axis=1)]
 
     def entropies(self, text: str | None) -> np.ndarray | None:
         """Nats per character in each language; None for a text without letters."""
@@ -125,8 +135,9 @@ def train(texts: dict[str, list[str]]) -> Models:
     fitted = {lang: [t for i, t in enumerate(texts[lang]) if i % 5 or len(texts[lang]) < 5] for lang in languages}
     found, counts = np.unique(np.concatenate([_letters(t) for ts in fitted.values() for t in ts]), return_counts=True)
     found, counts = found[found > 0], counts[found > 0]
-    alphabet = np.sort(found[np.argsort(-counts, kind="stable")][: (1 << BITS) - 2])
-    models = Models(languages, alphabet, [], [], [], [], -np.log(len(alphabet) + 2))
+    codes = np.empty(len(found), np.int64)
+    codes[np.argsort(-counts, kind="stable")] = np.arange(2, len(found) + 2)
+    models = Models(languages, found, codes, [], [], [], [], -np.log(min(len(found) + 2, 1 << BITS)))
     streams = [np.concatenate([models.symbols(t) for t in fitted[lang]]) for lang in languages]
     tops = [np.unique(_grams(s, ORDER), return_counts=True) for s in streams]
     levels = [tops]
@@ -200,7 +211,9 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
     ``labelled`` for each language; predictions use ``text`` alone.  ``score`` is
     the calibrated probability that the language is right; ``fits`` is false if
     the text resembles none of the languages.  Texts that are null or have no
-    letters, and all texts if nothing is labelled, get ``und`` with score 0.
+    letters, and all texts if nothing is labelled, get ``und`` with score 0.  Of
+    languages that fit equally well the first by name is chosen.  Earlier columns
+    with the names of the new ones are replaced, all others kept.
     """
     added = ("lang_pred", "score", "fits", "nats")
     texts = labelled_sample(labelled, per_language)
@@ -211,5 +224,5 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
         known = models.value
         return pd.DataFrame([known.judge(t) if known else (UNKNOWN, 0.0, False, np.nan) for t in texts], columns=added)
 
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (*added, "text")]
-    return docs.select(*kept, judged("text").alias("judged")).select(*kept, "judged.*")
+    doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in (*added, "text")])
+    return docs.select(doc.alias("doc"), judged("text").alias("judged")).select("doc.*", "judged.*")

@@ -147,10 +147,10 @@ def copy_counts(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
     """The mix itself: the rows of ``docs``, each repeated as often as it was drawn."""
-    drawn = copy_counts(docs, weights, share, most).where("copies > 0").select(*[F.col(c).alias(f"_{c}") for c in UNIT], F.col("copies").alias("_copies"))
-    same = (F.xxhash64("text") == F.col("_text_hash")) & F.col("doc_id").eqNullSafe(F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    return docs.join(drawn, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*columns)
+    drawn = copy_counts(docs, weights, share, most).where("copies > 0").select(F.struct(*UNIT).alias("unit"), "copies")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "doc_id", "source", F.xxhash64("text").alias("text_hash"))
+    same = (rows["text_hash"] == drawn["unit.text_hash"]) & rows["doc_id"].eqNullSafe(drawn["unit.doc_id"]) & rows["source"].eqNullSafe(drawn["unit.source"])
+    return rows.join(drawn, same).select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
 
 
 def mix_report(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:

@@ -155,8 +155,8 @@ def fingerprint_hex(fp: str = "fp") -> Column:
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """One row of ``docs`` per group: a document with the group's smallest ``doc_id`` (null only if all are)."""
     grouped = near_duplicate_groups(docs, shingle, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    staying = grouped.groupBy("group_fp").agg(F.min("row_hash").alias("_row"))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    rows = docs.withColumn("_row", F.xxhash64("text", "doc_id")).join(staying.select("_row"), "_row", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
-    return rows.withColumn("_copy", copy).where("_copy = 1").select(*columns)
+    staying = grouped.groupBy("group_fp").agg(F.min("row_hash").alias("row")).select("row")
+    doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(doc.alias("doc"), F.xxhash64("text", "doc_id").alias("row")).join(staying, "row", "left_semi")
+    copy = F.row_number().over(Window.partitionBy("row").orderBy("row"))
+    return rows.withColumn("copy", copy).where("copy = 1").select("doc.*")

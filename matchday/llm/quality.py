@@ -2,9 +2,11 @@
 
 One classifier sees the words of a text, the other only the page's metadata: its
 source, language and length, and how it is set (shares of capitals, digits and
-signs, lengths of words and lines).  Both start from labelled documents.  In each
-round each of them labels the unlabelled documents it is surest about, and the
-other one learns from those.  Held-back labelled documents calibrate both views,
+signs, lengths of words and lines).  Both start from a bounded sample of labelled
+documents.  All other documents take part in every round: each classifier labels
+those it is surest about, and the other one learns from them.  Tasks learn from
+their own documents together with the labelled sample, and the mean of what they
+learned starts the next round.  Held-back labelled documents calibrate both views,
 weigh them against each other and set the threshold, so that few good documents
 are rejected.  All documents are then scored.
 """
@@ -12,18 +14,22 @@ are rejected.  All documents are then scored.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchday.sources.tables import written
+
 WORD_FEATURES = 1024
 META_FEATURES = 64
 MAX_WORDS = 300_000
 ROUNDS = 4
+BLOCK = 4096  # documents a task learns from at once
 SIGNS = bytes(range(33, 48)) + bytes(range(58, 65)) + bytes(range(91, 97)) + bytes(range(123, 127))
 KINDS = np.zeros(256, np.int64)  # of a byte: other, capital, small letter, digit, sign, space, line end
 for _kind, _bytes in enumerate((range(65, 91), range(97, 123), range(48, 58), SIGNS, b" \t\r", b"\n"), 1):
@@ -86,34 +92,11 @@ class Judge:
         return 1 / (1 + np.exp(-np.clip(_margin(both, self.combine), -30, 30)))
 
 
-def co_train(content: np.ndarray, meta: np.ndarray, label: np.ndarray, most_rejected: float = 0.005) -> Judge | None:
-    """A judge from both views' features; ``label`` is 1, 0 or -1 (unlabelled).  None if a class is missing."""
-    known = np.flatnonzero(label >= 0)
-    held, fitted = known[::4], np.delete(known, np.s_[::4])
-    if len(np.unique(label[fitted])) < 2 or len(np.unique(label[held])) < 2:
-        return None
-    both, labels = (content, meta), (label.copy(), label.copy())
-    for view in labels:
-        view[held] = -1
-    free = label < 0
-    weights: list[np.ndarray | None] = [None, None]
-    for turn in range(ROUNDS + 1):
-        for i in (0, 1):
-            use = labels[i] >= 0
-            weights[i] = _fit(both[i][use], labels[i][use], weights[i])
-        if turn == ROUNDS:
-            break
-        share = (label[fitted] == 1).mean()
-        for i in (0, 1):
-            open_rows = np.flatnonzero(free & (labels[1 - i] < 0))
-            n = len(open_rows) // (2 * ROUNDS)
-            order = open_rows[np.argsort(_margin(both[i][open_rows], weights[i]), kind="stable")]
-            low, high = int(n * (1 - share)), int(n * share)
-            labels[1 - i][order[:low]] = 0
-            labels[1 - i][order[len(order) - high :]] = 1
-    margins = np.stack([_margin(x[held], w) for x, w in zip(both, weights)], axis=1)
-    judge = Judge(weights[0], weights[1], _fit(margins, label[held], steps=400), 0.5)
-    good = judge.score(content[held], meta[held])[label[held] == 1]
+def _calibrated(weights: list[np.ndarray], views_held: list[np.ndarray], label: np.ndarray, most_rejected: float = 0.005) -> Judge:
+    """Both views combined, with a threshold that rejects at most that share of the good held-back documents."""
+    margins = np.stack([_margin(x, w) for x, w in zip(views_held, weights)], axis=1)
+    judge = Judge(weights[0], weights[1], _fit(margins, label, steps=400), 0.5)
+    good = judge.score(*views_held)[label == 1]
     judge.threshold = float(min(0.5, np.quantile(good, most_rejected)))
     return judge
 
@@ -121,39 +104,95 @@ def co_train(content: np.ndarray, meta: np.ndarray, label: np.ndarray, most_reje
 def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     words = _WordFeatures()
     for batch in batches:
-        rows = [np.concatenate(views(text or b"", source, lang, words)) for text, source, lang in zip(batch["text"], batch["source"], batch["lang"])]
-        yield pd.DataFrame({"order": batch["order"], "label": batch["label"], "x": rows})
+        found = (np.concatenate(views(text or b"", source, lang, words)) for text, source, lang in zip(batch["text"], batch["source"], batch["lang"]))
+        yield batch.drop(columns=["text", "source", "lang"]).assign(x=[x.astype(np.float16).tobytes() for x in found])
 
 
-def _place() -> Column:
-    return F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1 << 30)) / float(1 << 30)
+def _unpacked(rows: Sequence[bytes]) -> list[np.ndarray]:
+    """Both views of documents whose features were packed."""
+    x = np.frombuffer(b"".join(rows), np.float16).reshape(-1, WORD_FEATURES + META_FEATURES).astype(np.float32)
+    return [x[:, :WORD_FEATURES], x[:, WORD_FEATURES:]]
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Judge | None:
-    """A judge learned from about ``sample`` labelled and as many unlabelled documents, chosen by a hash of ``doc_id``."""
-    known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("_label"))
-    n_known, n = known.count(), docs.count()
-    near = _place() < min(1.0, 2.0 * sample / max(1, min(n_known, n)))
-    rows = docs.where(near).join(known.where(near), "doc_id", "left")
-    share = F.when(F.col("_label").isNull(), sample / max(1, n - n_known)).otherwise(sample / max(1, n_known))
-    rows = rows.where(_place() < share).select(
-        F.xxhash64("doc_id", "text").alias("order"), F.coalesce("_label", F.lit(-1)).cast("int").alias("label"), F.col("text").cast("binary").alias("text"), "source", "lang"
-    )
-    found = rows.mapInPandas(_features, "order long, label int, x array<float>").toLocalIterator()
-    table = sorted((r["order"], r["label"], np.array(r["x"], np.float32)) for r in found)
-    if not table:
-        return None
-    x = np.stack([r[2] for r in table])
-    return co_train(x[:, :WORD_FEATURES], x[:, WORD_FEATURES:], np.array([r[1] for r in table]))
+def _cuts(features: DataFrame, weights: list[np.ndarray], low: float, high: float) -> list[list[float]] | None:
+    """Per view the margins below and above which its surest shares of all documents lie; None without documents."""
 
+    @F.pandas_udf("content float, meta float")
+    def margins(rows: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({name: _margin(x, w) for name, x, w in zip(("content", "meta"), _unpacked(rows), weights)})
 
-def judge_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> DataFrame:
-    """``docs`` with ``quality_score`` (probability of good quality) and ``keep``.
+    found = features.select(margins("x").alias("m")).agg(*[F.percentile_approx(f"m.{view}", [low, 1 - high]) for view in ("content", "meta")]).first()
+    return None if found[0] is None else list(found)
 
-    A text that is null or has no words gets score 0 and isn't kept.  Without
-    labels of both classes nothing can be learned: all other texts get 0.5 and
-    are kept.  Earlier columns of these names are replaced.
+
+def _sure(margin: np.ndarray, cuts: list[float]) -> np.ndarray:
+    """1 for surely good, 0 for surely bad, -1 for neither; a margin that would be both is neither."""
+    low, high = margin <= cuts[0], margin >= cuts[1]
+    return np.where(low == high, -1, high.astype(int))
+
+
+def _learn_from_each_other(features: DataFrame, sample: Broadcast, weights: list[np.ndarray], cuts: list[list[float]]) -> list[np.ndarray]:
+    """New weights of both views, each learned from the other's surest labels and the labelled sample."""
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, label = sample.value
+        totals, n = [np.zeros(len(w)) for w in weights], 0
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK):
+                block = _unpacked(batch["x"].iloc[start : start + BLOCK])
+                labels = [_sure(_margin(x, w), cut) for x, w, cut in zip(block, weights, cuts)]
+                n += len(block[0])
+                for i, other in enumerate(reversed(labels)):
+                    x, y = np.concatenate([known[i], block[i][other >= 0]]), np.concatenate([label, other[other >= 0]])
+                    totals[i] += len(block[0]) * _fit(x, y, weights[i], steps=30)
+        for i, total in enumerate(totals):
+            yield pd.DataFrame({"view": i, "place": np.arange(len(total)), "total": total, "n": n})
+
+    learned = features.select("x").mapInPandas(learn, "view int, place int, total double, n long")
+    means = learned.groupBy("view", "place").agg((F.sum("total") / F.sum("n")).alias("mean")).collect()
+    new = [np.zeros_like(w) for w in weights]
+    for row in means:
+        new[row["view"]][row["place"]] = row["mean"]
+    return new
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Judge | None:
+    """A judge learned from about ``sample`` labelled documents, chosen by a hash of ``doc_id``, and all others without labels.
+
+    None if the sample doesn't hold documents of both classes.
     """
+    known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("label"))
+    place = F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1 << 30)) / float(1 << 30)
+    near = place < sample / max(1, known.count())
+    key = F.xxhash64("doc_id", "text").alias("key")
+    inputs = docs.select("doc_id", key, F.col("text").cast("binary").alias("text"), "source", "lang")
+    labelled = inputs.where(near).join(known.where(near), "doc_id").select("key", F.col("label").cast("int").alias("label"), "text", "source", "lang")
+    found = sorted((r["key"], r["label"], bytes(r["x"])) for r in labelled.mapInPandas(_features, "key long, label int, x binary").toLocalIterator())
+    label, held = np.array([r[1] for r in found]), np.arange(len(found)) % 4 == 0
+    if len(np.unique(label[~held])) < 2 or len(np.unique(label[held])) < 2:
+        return None
+    both = _unpacked([r[2] for r in found])
+    fitted = [x[~held] for x in both]
+    weights = [_fit(x, label[~held]) for x in fitted]
+    context = docs.sparkSession.sparkContext
+    used, shared = context.broadcast(np.array([r[0] for r in found])), context.broadcast((fitted, label[~held]))
+
+    def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _features(batch[~np.isin(batch["key"], used.value)].drop(columns="key") for batch in batches)
+
+    features = written(inputs.drop("doc_id").mapInPandas(others, "x binary"), "quality-features")
+    good = float((label[~held] == 1).mean())
+    for turn in range(1, ROUNDS + 1):
+        share = turn / (2 * ROUNDS)
+        cuts = _cuts(features, weights, share * (1 - good), share * good)
+        if cuts is None:
+            break
+        weights = _learn_from_each_other(features, shared, weights, cuts)
+    return _calibrated(weights, [x[held] for x in both], label[held])
+
+
+def _judged(docs: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
+    """``doc``, a row of ``docs``, and ``judged`` with its ``quality_score`` and ``keep``."""
     judge = docs.sparkSession.sparkContext.broadcast(learn_quality(docs, labels, sample))
 
     @F.pandas_udf("quality_score double, keep boolean")
@@ -169,5 +208,21 @@ def judge_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Dat
                 rows.append((score, score >= known.threshold))
         return pd.DataFrame(rows, columns=["quality_score", "keep"])
 
-    columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("quality_score", "keep")]
-    return docs.select(*columns, judged(F.col("text").cast("binary"), "source", "lang").alias("_judged")).select(*columns, "_judged.*")
+    doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    return docs.select(doc.alias("doc"), judged(F.col("text").cast("binary"), "source", "lang").alias("judged"))
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> DataFrame:
+    """``docs`` with ``quality_score`` (probability of good quality) and ``keep``.
+
+    A text that is null or has no words gets score 0 and isn't kept.  Without
+    labels of both classes nothing can be learned: all other texts get 0.5 and
+    are kept.  Earlier columns of these names are replaced, all others kept.
+    """
+    columns = [F.col(f"doc.`{c}`") for c in docs.columns if c not in ("quality_score", "keep")]
+    return _judged(docs, labels, sample).select(*columns, "judged.*")
+
+
+def drop_poor_documents(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with their own columns alone."""
+    return _judged(docs, labels, sample).where("judged.keep").select("doc.*")

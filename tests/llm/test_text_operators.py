@@ -8,7 +8,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from matchday.llm import bpe, language_id, near_dup, quality, repeated_text
+from matchday.llm import bpe, language_id, mixing, near_dup, quality, repeated_text
 from matchday.llm.suffix import repeated_starts, suffix_array
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -111,3 +111,45 @@ def test_quality_learns_from_labels_and_keeps_all_without_them(spark):
     kept = {r["doc_id"] for r in quality.judge_quality(docs, labels).where("keep").collect()}
     assert len(kept ^ {i for i in range(200) if i % 3}) <= 4
     assert quality.judge_quality(docs, labels.limit(0)).where(F.col("keep")).count() == 200
+
+
+def test_what_one_view_finds_teaches_the_other(spark):
+    """Labelled poor texts never hold "zork"; only their source shows that the others with it are poor."""
+    draw, rows = random.Random(9), []
+    for i in range(1200):
+        poor, known = i % 2 == 0, i < 300
+        words = sentence(i, 20).split() + (["spam"] if poor and known else []) + (["zork"] if poor and not known else [])
+        rows.append((i, " ".join(draw.sample(words, len(words))), "en", "dump" if poor else "press", 1))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
+    judge = quality.learn_quality(spark.createDataFrame(rows, DOCS), labels)
+    both = [quality.views(text, "press", "en", quality._WordFeatures())[0][None] for text in (b"zork", b"unseen")]
+    zork, unseen = (float(quality._margin(x, judge.content)[0]) for x in both)
+    assert zork < unseen - 0.5
+
+
+def test_every_letter_keeps_its_own_symbols():
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 6000)]
+    models = language_id.train({"aa": ["".join(letters)] * 5, "bb": ["one two"] * 5})
+    assert len({tuple(models.symbols(c)) for c in letters}) == 6000
+    text = "".join(letters[5000:5010]) + " " + letters[0]
+    assert models.symbols(text).tolist() == [s for c in text.split() for s in [*models.symbols(c)[:-1]]] + [0]
+    assert models.judge("".join(letters[5500:5600]))[0] == "aa"
+
+
+CLASHING = ["doc", "judged", "_judged", "row", "_row", "_bytes", "copies", "_copies", "copy", "unit", "kept ones", "label", "key", "x"]
+KEEPS_COLUMNS = {
+    "languages": lambda docs: language_id.identify_languages(docs, docs),
+    "quality": lambda docs: quality.judge_quality(docs, docs.selectExpr("doc_id", "int(doc_id % 2) quality")),
+    "good documents": lambda docs: quality.drop_poor_documents(docs, docs.selectExpr("doc_id", "1 quality")),
+    "near duplicates": near_dup.drop_near_duplicates,
+    "repeated passages": repeated_text.remove_repeated_text,
+    "mix": mixing.mix_sources,
+}
+
+
+@pytest.mark.parametrize("name", KEEPS_COLUMNS)
+def test_extra_columns_stay_as_they_are(spark, name):
+    docs = documents(spark, [sentence(i, 30) for i in range(40)]).select("*", *[F.concat(F.lit(c), "doc_id").alias(c) for c in CLASHING])
+    found = KEEPS_COLUMNS[name](docs).collect()
+    assert found and all(r[c] == f"{c}{r['doc_id']}" for r in found for c in CLASHING)
+    assert KEEPS_COLUMNS[name](docs.limit(0)).count() == 0
