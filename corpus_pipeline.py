@@ -17,7 +17,7 @@ from matchday.sources.tables import read_table, written
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
-    return quality.judge_quality(docs, read_table(spark, folder, "labels")).where("keep").select(*docs.columns)
+    return quality.drop_poor_documents(docs, read_table(spark, folder, "labels"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,8 +27,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that also occur elsewhere; a character cut in two becomes a replacement mark."""
-    kept = repeated_text.remove_repeated_text(docs).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    kept = repeated_text.remove_repeated_text(docs.select("doc_id", "text", others.alias("doc")))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    return kept.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
