@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from matchday.functions.columns import utc_date
 from matchday.plans import (
-    adhoc,
-    graphs, landing, loads, matches, models, outlook, payloads, players, pulls, refresh, results, seasons, squads,
+    adhoc, advice,
+    graphs, landing, loads, matches, models, outlook, payloads, players, pulls, quarantine, refresh, results, seasons, squads,
+    weekly,
 )
 from matchday.sources import fetch
 from matchday.sources.tables import TYPED_TABLES, Tables, TableStore, scratch_folder, written
@@ -318,6 +319,21 @@ def daily_refresh(spark: SparkSession, folder: str, run_time: str | None = None,
     return refresh.daily_refresh(spark, store, t.bootstrap_docs, t.fixture_docs, t.history_pulls, run_time)
 
 
+def weekly_report(spark: SparkSession, folder: str, run_time: str | None = None, week: int = 31, store_root: str | None = None) -> DataFrame:
+    """Refresh the typed tables in a store, then write every report for one week beside them."""
+    root = store_root or scratch_folder(spark, "weekly-report")
+    daily_refresh(spark, folder, run_time, root)
+    return weekly.publish_reports(TableStore(spark, root), week)
+
+
+def quarantine_review(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Set rejected batches aside in a store that starts from the folder's tables, and follow each of them up."""
+    t = Tables(spark, folder)
+    store = TableStore(spark, store_root or scratch_folder(spark, "quarantine"))
+    refresh.seed_store(store, _typed(spark, folder))
+    return quarantine.review(store, t.bootstrap_docs, t.fixture_docs, t.history_pulls)
+
+
 def stream_player_refresh(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
     state = state_root or scratch_folder(spark, "stream_player_refresh")
     out = stream_refresh.stream_document_refresh(
@@ -446,3 +462,14 @@ def differential_picks(spark: SparkSession, folder: str, max_share: float = 0.05
                        n: int = 5) -> DataFrame:
     t = Tables(spark, folder)
     return squads.differential_picks(t.squad_picks, t.player_current_status, t.player_histories, max_share, min_apps, n)
+
+
+def transfer_targets(spark: SparkSession, folder: str, week: int = 31, since_event: int = 25, min_points: int = 30,
+                     min_share: float = 0.5, per_club: int = 3) -> DataFrame:
+    t = Tables(spark, folder)
+    return advice.transfer_targets(t.player_current_status, t.player_histories, t.fixtures, t.teams, week, since_event, min_points, min_share, per_club)
+
+
+def starting_eleven(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return advice.starting_eleven(t.squad_picks, t.player_current_status)
