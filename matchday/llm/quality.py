@@ -65,9 +65,9 @@ def views(text: bytes, source: str | None, lang: str | None, words: _WordFeature
 
 def _fit(x: np.ndarray, y: np.ndarray, start: np.ndarray | None = None, steps: int = 60) -> np.ndarray:
     """Logistic regression by accelerated gradient steps; both classes weigh the same."""
-    x = np.concatenate([x, np.ones((len(x), 1), np.float32)], axis=1)
+    x, y = np.concatenate([x, np.ones((len(x), 1), np.float32)], axis=1), y.astype(np.float32)
     weight = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y == 0).sum())).astype(np.float32)
-    w = np.zeros(x.shape[1], np.float32) if start is None else start
+    w = np.zeros(x.shape[1], np.float32) if start is None else start.astype(np.float32)
     ahead, rate = w, 4.0 / max(1e-6, float((weight @ (x * x).sum(axis=1))))
     for i in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30)))
