@@ -9,8 +9,9 @@ Each micro-batch is handled by ``foreachBatch``:
    starting table and *all* logged observations of those keys, so a late
    document still takes its place by ``fetched_at`` and micro-batch boundaries
    do not matter.
-3. The table is written as a new version: untouched keys as they were, the
-   recomputed keys replaced.  Rejected batches are written next to the log.
+3. The recomputed keys replace the stored ones.  Table and log lie in buckets of
+   neighbouring keys, and only the buckets of touched keys are read and written.
+   Rejected batches are written next to the log.
 
 Audit times come from ``fetched_at``, so replays write identical rows.  The
 stream's own progress is in its checkpoint, so a restart resumes after the
@@ -24,71 +25,53 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchday.plans import loads, payloads
+from matchday.sources.buckets import KEYS_PER_BUCKET, PULLS_PER_BUCKET, BucketedTable, key_bucket, touched_buckets
 from matchday.sources.tables import TableStore, written
 from matchday.streaming.common import landing_stream, run_available
 
-
-LOG_BUCKETS = 16
-
-
-def bucket_of(col: str) -> F.Column:
-    """Hash bucket of a key, used to lay out the observation logs."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(LOG_BUCKETS)).cast("int")
-
-
 class _Log:
-    """Append-only observation log: one directory per micro-batch, split into hash buckets of a key.
+    """Append-only observation log: one directory per micro-batch, split into ranges of a key.
 
     A micro-batch only recomputes keys it touched, so it reads only the
-    buckets those keys hash to; partition pruning skips the rest of the log.
+    buckets of those keys; partition pruning skips the rest of the log.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, bucket_key: str):
+    def __init__(self, spark: SparkSession, root: str, name: str, bucket_key: str, width: int = KEYS_PER_BUCKET):
         self.spark = spark
         self.path = f"{root}/{name}"
         self.bucket_key = bucket_key
+        self.width = width
         self.schema: T.StructType | None = None
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         # An empty micro-batch writes no data files, so reads use this schema
         # instead of inferring one from the files.
         self.schema = df.schema
-        df.withColumn("bucket", bucket_of(self.bucket_key)).write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{self.path}/batch_id={batch_id}"
-        )
+        dealt = df.withColumn("bucket", key_bucket(self.bucket_key, self.width)).hint("rebalance", "bucket")
+        dealt.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/batch_id={batch_id}")
 
     def _schema(self, *partitions: T.StructField) -> T.StructType:
         return T.StructType([*self.schema.fields, *partitions])
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        bucket = T.StructField("bucket", T.IntegerType())
+        bucket = T.StructField("bucket", T.LongType())
         return self.spark.read.schema(self._schema(bucket)).parquet(f"{self.path}/batch_id={batch_id}").drop("bucket")
 
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        parts = (T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType()))
+    def read(self, touched: DataFrame) -> DataFrame:
+        """The buckets that hold the keys of ``touched``."""
+        parts = (T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.LongType()))
         df = self.spark.read.schema(self._schema(*parts)).parquet(self.path)
-        if buckets is not None:
-            df = df.where(F.col("bucket").isin(buckets))
-        return df.drop("batch_id", "bucket")
+        wanted = touched_buckets(touched, self.bucket_key, self.width)
+        return df.where(F.col("bucket").isin(wanted)).drop("batch_id", "bucket")
 
 
-def _buckets(df: DataFrame, key: str) -> list[int]:
-    """The (at most LOG_BUCKETS) buckets a micro-batch's keys fall into."""
-    return [r[0] for r in df.select(bucket_of(key)).distinct().collect()]
-
-
-def _replace(store: TableStore, table: str, keys: list[str], affected: DataFrame, recomputed: DataFrame) -> None:
-    current = store.read(table)
-    kept = current.join(affected, keys, "left_anti")
-    store.commit(table, kept.unionByName(recomputed.select(*current.columns)))
-
-
-def _start(spark: SparkSession, state_root: str, table: str, base: DataFrame) -> TableStore:
+def _start(spark: SparkSession, state_root: str, table: str, keys: list[str], rows: DataFrame) -> tuple[BucketedTable, BucketedTable]:
+    """The table as it was before the stream began, and as it is now."""
     store = TableStore(spark, state_root)
-    store.seed("base", base)
-    if not store.exists(table):
-        store.commit(table, store.read("base"))
-    return store
+    base, current = BucketedTable(store, "base", keys), BucketedTable(store, table, keys)
+    base.create(rows)
+    current.create(base.read())
+    return base, current
 
 
 def stream_document_refresh(spark: SparkSession, landing_dir: str, state_root: str, base: DataFrame, kind: str,
@@ -104,9 +87,9 @@ def stream_document_refresh(spark: SparkSession, landing_dir: str, state_root: s
         table, keys, values = "fixtures", ["code"], loads.FIXTURE_VALUES
     else:
         raise ValueError("kind must be 'players' or 'fixtures'")
-    store = _start(spark, state_root, table, base)
+    before, current = _start(spark, state_root, table, keys, base)
     log = _Log(spark, state_root, "_observations", keys[0])
-    rejected_log = _Log(spark, state_root, "_rejected", "doc_id")
+    rejected_log = _Log(spark, state_root, "_rejected", "doc_id", PULLS_PER_BUCKET)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if kind == "players":
@@ -119,16 +102,12 @@ def stream_document_refresh(spark: SparkSession, landing_dir: str, state_root: s
         log.write(rows, batch_id)
         rejected_log.write(rejected, batch_id)
         affected = log.read_batch(batch_id).select(*keys).distinct()
-        observations = log.read(_buckets(affected, keys[0])).join(affected, keys, "left_semi").dropDuplicates(
-            [*keys, "doc_id"]
-        )
-        start = store.read("base").join(affected, keys, "left_semi")
-        recomputed = loads.apply_batches(start, observations, keys, values)
-        _replace(store, table, keys, affected, recomputed)
+        observations = log.read(affected).join(affected, keys, "left_semi").dropDuplicates([*keys, "doc_id"])
+        current.replace(affected, loads.apply_batches(before.matching(affected), observations, keys, values))
 
     run_available(landing_stream(spark, landing_dir, file_glob, max_files_per_trigger), handle,
                   f"{state_root}/_checkpoint")
-    return store.read(table)
+    return current.read()
 
 
 def stream_history_refresh(spark: SparkSession, landing_dir: str, state_root: str, base: DataFrame,
@@ -143,17 +122,16 @@ def stream_history_refresh(spark: SparkSession, landing_dir: str, state_root: st
     those pulls map to, from all logged pulls of those keys.
     """
     table, keys = "player_histories", loads.HISTORY_KEYS
-    store = _start(spark, state_root, table, base)
+    before, current = _start(spark, state_root, table, keys, base)
     raw_log = _Log(spark, state_root, "_pull_rows", "element")
     key_log = _Log(spark, state_root, "_pull_keys", "element")
-    pull_log = _Log(spark, state_root, "_pull_players", "pull_id")
-    rejected_log = _Log(spark, state_root, "_rejected", "pull_id")
+    pull_log = _Log(spark, state_root, "_pull_players", "pull_id", PULLS_PER_BUCKET)
+    rejected_log = _Log(spark, state_root, "_rejected", "pull_id", PULLS_PER_BUCKET)
     player_codes = players.select(F.col("id").alias("element"), F.col("code").alias("player_code"))
     fixture_codes = fixtures.select(F.col("id").alias("fixture"), F.col("code").alias("fixture_code"))
 
-    def player_buckets(pulls: DataFrame) -> list[int]:
-        logged = pull_log.read(_buckets(pulls, "pull_id"))
-        return _buckets(logged.join(pulls, "pull_id", "left_semi"), "element")
+    def players_of(pulls: DataFrame) -> DataFrame:
+        return pull_log.read(pulls).join(pulls, "pull_id", "left_semi")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         raw_log.write(batch, batch_id)
@@ -168,20 +146,19 @@ def stream_history_refresh(spark: SparkSession, landing_dir: str, state_root: st
         # can lie in several buckets.  That holds for the touched pulls and for
         # every other pull of the keys they map to.
         touched_pulls = mine.select("pull_id").distinct()
-        index = key_log.read(player_buckets(touched_pulls))
+        index = key_log.read(players_of(touched_pulls))
         affected = written(index.join(touched_pulls, "pull_id", "left_semi").select(*keys).distinct(), "touched-keys")
         pulls_of_keys = written(
             index.join(affected, keys, "left_semi").select("pull_id").union(touched_pulls).distinct(), "touched-pulls"
         )
-        rows = raw_log.read(player_buckets(pulls_of_keys)).join(pulls_of_keys, "pull_id", "left_semi")
+        rows = raw_log.read(players_of(pulls_of_keys)).join(pulls_of_keys, "pull_id", "left_semi")
         rejected_log.write(loads.rejected_pulls(rows.join(touched_pulls, "pull_id", "left_semi"), players, fixtures, teams), batch_id)
-        start = store.read("base").join(affected, keys, "left_semi")
-        recomputed = loads.load_histories(start, rows, players, fixtures, teams).join(affected, keys, "left_semi")
-        _replace(store, table, keys, affected, recomputed)
+        recomputed = loads.load_histories(before.matching(affected), rows, players, fixtures, teams)
+        current.replace(affected, recomputed.join(affected, keys, "left_semi"))
 
     run_available(landing_stream(spark, landing_dir, file_glob, max_files_per_trigger), handle,
                   f"{state_root}/_checkpoint")
-    return store.read(table)
+    return current.read()
 
 
 def _projected(sql: str, columns: list[str]) -> str:
