@@ -1,23 +1,23 @@
 """Phrases whose words stand together more often than their parts suggest.
 
-The text is read once per phrase length to find candidates, and once more to
-count them.  While finding, n-grams are only 64-bit hashes.  They are dealt to
-hash partitions, and each partition keeps a Misra-Gries summary: counters for
-more n-grams than its mass divided by the wanted frequency.  When a summary
-overflows, all counters are lowered together, by so little in total that no
-frequent n-gram can fall out.  An n-gram can only be frequent if its parts are,
-so longer ones are looked for where both shorter parts survived.
-
-The second reading counts every survivor exactly, by its words.
+The text is read once per phrase length to find candidates.  N-grams are 64-bit
+hashes here.  They are dealt to hash partitions, and each partition keeps a
+Misra-Gries summary: counters for more n-grams than its mass divided by the
+wanted frequency.  When a summary overflows, all counters are lowered together,
+by so little in total that no frequent n-gram can fall out.  An n-gram can only
+be frequent if its parts are, so longer ones are looked for where both shorter
+parts survived.
+
+The next reading counts every survivor exactly and notes one text that holds it.
+The last one fetches the words of the frequent ones from those texts.  Between
+tasks, counts travel as packed arrays, one for each hash partition.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -28,38 +28,59 @@ from matchday.sources.tables import written
 
 BREAKS = byte_set(*[(ord(c), ord(c)) for c in ".,;:!?"], (0x0A, 0x0D))
 GAPS = byte_set((0x20, 0x20), (0x09, 0x09)) | BREAKS
-PART_MASS = 1 << 22  # n-grams that one summary has to cover, on average
-HELD = 1 << 19  # different n-grams that a task sums before it passes them on
-NAMED = 1 << 18  # the same, with their words
+PART_BYTES = 16 << 20  # text whose n-grams one hash partition has to hold, on average
+HELD = 1 << 20  # different n-grams that a task sums before it passes them on
 SPARE = 4  # a summary has this many times the counters it needs, so few rare n-grams survive
 NO_LANGUAGE = "und"
+PACKED = "part long, keys binary, counts binary, texts binary"
 
 
-Counts = tuple[np.ndarray, np.ndarray]
+Counts = tuple[np.ndarray, np.ndarray, np.ndarray]  # keys, how often each occurs, and a hash of a text that holds it
 
 
 def _merged(parts: list[Counts]) -> Counts:
-    """Different keys and their summed counts."""
-    keys, counts = (np.concatenate([np.empty(0, np.int64), *column]) for column in (zip(*parts) if parts else ((), ())))
+    """Different keys, their summed counts and one text of each."""
+    keys, counts, texts = (np.concatenate(column) for column in zip(*parts))
     order = np.argsort(keys)
     keys = keys[order]
-    first = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
-    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
-
-
-def _summed(slices: Iterator[np.ndarray]) -> Iterator[Counts]:
-    """Counts of the keys of many slices, summed as far as they fit in memory."""
-    waiting, size = [], 0
-    for keys in slices:
-        waiting.append(np.unique(keys, return_counts=True))
-        size += len(waiting[-1][0])
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts, texts[order][first]
+
+
+def _packed(counts: Counts, parts: int) -> pa.RecordBatch:
+    """One row for each hash partition that the keys fall into."""
+    part = (counts[0] % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    bounds = np.append(first, len(part))
+    columns = [pa.array(part[first])]
+    for values in counts:
+        offsets = (bounds * values.itemsize).astype(np.int32)
+        columns.append(pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(values[order])]))
+    return pa.RecordBatch.from_arrays(columns, names=["part", "keys", "counts", "texts"])
+
+
+def _unpacked(rows: pa.Table) -> list[Counts]:
+    columns = [(rows.column(name), kind) for name, kind in (("keys", np.uint64), ("counts", np.int64), ("texts", np.uint32))]
+    return list(zip(*[[np.frombuffer(value.as_buffer(), kind) for value in column] for column, kind in columns]))
+
+
+def _summed(slices: Iterator[Counts], parts: int) -> Iterator[pa.RecordBatch]:
+    """The packed counts of many slices, summed as far as they fit in memory."""
+    waiting: list[Counts] = []
+    size = 0
+    for counts in slices:
+        waiting.append(counts)
+        size += len(counts[0])
         if size > 2 * HELD:
             waiting = [_merged(waiting)]
             size = len(waiting[0][0])
             if size > HELD:
-                yield waiting.pop()
+                yield _packed(waiting.pop(), parts)
                 size = 0
-    yield _merged(waiting)
+    if size:
+        yield _packed(_merged(waiting), parts)
 
 
 class Summary:
@@ -67,28 +88,29 @@ class Summary:
 
     def __init__(self, capacity: int):
         self.capacity, self.lost = capacity, 0
-        self.keys, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.held: Counts = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint32)
         self.waiting: list[Counts] = []
         self.n_waiting = 0
 
-    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        self.waiting.append((keys, counts))
-        self.n_waiting += len(keys)
+    def add(self, counts: Counts) -> None:
+        self.waiting.append(counts)
+        self.n_waiting += len(counts[0])
         if self.n_waiting > self.capacity:
             self.merge()
 
     def merge(self) -> None:
-        self.keys, self.counts = _merged([(self.keys, self.counts), *self.waiting])
+        keys, counts, texts = _merged([self.held, *self.waiting])
         self.waiting, self.n_waiting = [], 0
-        if len(self.keys) > self.capacity:
-            surplus = np.partition(self.counts, -self.capacity - 1)[-self.capacity - 1]
-            kept = self.counts > surplus
-            self.keys, self.counts, self.lost = self.keys[kept], self.counts[kept] - surplus, self.lost + int(surplus)
+        if len(keys) > self.capacity:
+            surplus = np.partition(counts, -self.capacity - 1)[-self.capacity - 1]
+            kept = counts > surplus
+            keys, counts, texts, self.lost = keys[kept], counts[kept] - surplus, texts[kept], self.lost + int(surplus)
+        self.held = keys, counts, texts
 
     def at_least(self, threshold: int) -> np.ndarray:
         """All keys that may have ``threshold`` or more; none that has is missing if the capacity exceeds mass / threshold."""
         self.merge()
-        return self.keys[self.counts + self.lost >= threshold]
+        return self.held[0][self.held[1] + self.lost >= threshold]
 
 
 def _language_hashes(batch: pa.RecordBatch) -> np.ndarray:
@@ -116,76 +138,71 @@ def _grams(words: Words, languages: np.ndarray, known: list[HashSet], size: int)
         yield n, places, keys[places]
 
 
-def _gram_counts(docs: DataFrame, known: list[HashSet], size: int) -> DataFrame:
-    """``(key, n)``: n-grams of one length and their counts, summed within tasks only."""
+def _text_hashes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.array([xxhash.xxh32_intdigest(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], np.uint32)
 
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch, data, bounds in text_slices(batches, "text"):
-            words = find_words(data, bounds, GAPS, lower=True)
-            for n, _, keys in _grams(words, _language_hashes(batch), known, size):
-                if n == size:
-                    yield keys.view(np.int64)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, counts in _summed(hashes(batches)):
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(counts, pa.int64())], names=["key", "n"])
+def _gram_counts(docs: DataFrame, known: list[HashSet], sizes: range, parts: int) -> DataFrame:
+    """Packed counts of the n-grams of the given lengths, summed within tasks only.
 
-    return docs.mapInArrow(count, "key long, n long")
+    Lengths whose survivors are known leave out all others.  Length 0 counts the words of each language.
+    """
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
+        for batch, data, bounds in text_slices(batches, "text"):
+            words, languages, texts = find_words(data, bounds, GAPS, lower=True), _language_hashes(batch), _text_hashes(data, bounds)
+            if 0 in sizes:
+                yield _merged([(languages, np.bincount(words.texts, minlength=len(batch)), texts)])
+            for n, places, keys in _grams(words, languages, known, sizes[-1]):
+                if n in sizes:
+                    wanted = known[n - 1].holds(keys) if n <= len(known) else slice(None)
+                    keys, first, found = np.unique(keys[wanted], return_index=True, return_counts=True)
+                    yield keys, found, texts[words.texts[places[wanted][first]]]
+
+    return docs.mapInArrow(lambda batches: _summed(counts(batches), parts), PACKED)
 
 
 def _survivors(counts: DataFrame, threshold: int) -> DataFrame:
     """Keys whose summed counts may reach ``threshold``, from one summary per hash partition."""
-    mass = counts.agg(F.sum("n")).first()[0] or 0
-    parts = 1 + mass // PART_MASS
-    dealt = counts.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts)))
-    masses = {r["part"]: r["mass"] for r in dealt.groupBy("part").agg(F.sum("n").alias("mass")).toLocalIterator()}
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summaries: dict[int, Summary] = {}
-        for batch in batches:
-            for part, rows in batch.groupby("part") if parts > 1 else [(0, batch)]:
-                if part not in summaries:
-                    summaries[part] = Summary(SPARE * (1 + masses[part] // threshold))
-                summaries[part].add(rows["key"].to_numpy(), rows["n"].to_numpy())
-        for summary in summaries.values():
-            yield pd.DataFrame({"key": summary.at_least(threshold)})
-
-    return dealt.repartition("part").mapInPandas(summarise, "key long")
-
-
-def _exact_counts(docs: DataFrame, known: list[HashSet]) -> DataFrame:
-    """``(lang, size, phrase, n)`` of all surviving n-grams; size 0 counts all words."""
-
-    def rows(totals: Counter, names: dict[int, tuple[str, int, str]]) -> pa.RecordBatch:
-        lang, size, phrase = zip(*[names[key] for key in totals]) if totals else ((), (), ())
-        columns = [pa.array(lang, pa.string()), pa.array(size, pa.int32()), pa.array(phrase, pa.string()), pa.array(list(totals.values()), pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, names=["lang", "size", "phrase", "n"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: Counter = Counter()
-        names: dict[int, tuple[str, int, str]] = {}
+
+    def summarise(rows: pa.Table) -> pa.Table:
+        received = _unpacked(rows)
+        summary = Summary(SPARE * (1 + sum(int(n.sum()) for _, n, _ in received) // threshold))
+        for part in received:
+            summary.add(part)
+        return pa.table({"key": summary.at_least(threshold).view(np.int64)})
+
+    return counts.groupBy("part").applyInArrow(summarise, "key long")
+
+
+def _totals(counts: DataFrame) -> DataFrame:
+    """``(key, n, place)``: exact sums; ``place`` is a hash of the key and one text that holds it."""
+
+    def add(rows: pa.Table) -> pa.Table:
+        keys, n, texts = _merged(_unpacked(rows))
+        return pa.table({"key": keys.view(np.int64), "n": n, "place": followed_by(keys, texts.astype(np.uint64)).view(np.int64)})
+
+    return counts.groupBy("part").applyInArrow(add, "key long, n long, place long")
+
+
+def _names(docs: DataFrame, known: list[HashSet], named: HashSet) -> DataFrame:
+    """``(key, lang, size, phrase)`` of the n-grams at the places in ``named``, and perhaps of some others."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, bounds in text_slices(batches, "text"):
-            words, languages, hashes = find_words(data, bounds, GAPS, lower=True), batch.column("lang").to_pylist(), _language_hashes(batch)
-            raw = data.tobytes().lower()  # bytes.lower changes A-Z only
-            for lang, key, n in zip(languages, hashes.tolist(), np.bincount(words.texts, minlength=len(batch)).tolist()):
-                names[key] = (lang, 0, "")
-                totals[key] += n
+            words, hashes, texts = find_words(data, bounds, GAPS, lower=True), _language_hashes(batch), _text_hashes(data, bounds).astype(np.uint64)
+            raw, languages = data.tobytes().lower(), batch.column("lang").to_pylist()  # bytes.lower changes A-Z only
+            rows = [(key, lang, 0, "") for key, lang in dict(zip(hashes.view(np.int64).tolist(), languages)).items()]
             for size, places, keys in _grams(words, hashes, known, len(known)):
-                frequent = known[size - 1].holds(keys)
-                keys, first, counts = np.unique(keys[frequent], return_index=True, return_counts=True)
-                for key, place, n in zip(keys.tolist(), places[frequent][first].tolist(), counts.tolist()):
-                    if key not in names:
-                        phrase = b" ".join(raw[words.starts[place] : words.ends[place + size - 1]].split())
-                        names[key] = (languages[words.texts[place]], size, phrase.decode())
-                    totals[key] += n
-            if len(totals) > NAMED:
-                yield rows(totals, names)
-                totals.clear()
-                names.clear()
-        yield rows(totals, names)
-
-    counts = docs.mapInArrow(count, "lang string, size int, phrase string, n long")
-    return counts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+                here = named.holds(followed_by(keys, texts[words.texts[places]]))
+                keys, first = np.unique(keys[here], return_index=True)
+                for key, place in zip(keys.view(np.int64).tolist(), places[here][first].tolist()):
+                    phrase = b" ".join(raw[words.starts[place] : words.ends[place + size - 1]].split())
+                    rows.append((key, languages[words.texts[place]], size, phrase.decode()))
+            kinds = (("key", pa.int64()), ("lang", pa.string()), ("size", pa.int32()), ("phrase", pa.string()))
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, (_, kind) in zip(zip(*rows), kinds)], names=[name for name, _ in kinds])
+
+    return docs.mapInArrow(find, "key long, lang string, size int, phrase string")
 
 
 def count_phrases(docs: DataFrame, longest: int = 4, at_least: int = 30) -> DataFrame:
@@ -195,11 +212,15 @@ def count_phrases(docs: DataFrame, longest: int = 4, at_least: int = 30) -> Data
     language is ``und``.  The row with size 0 holds the number of all words.
     """
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.col("text").cast("binary").alias("text"))
+    parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
     known: list[HashSet] = []
     for size in range(1, longest + 1):
-        counts = written(_gram_counts(texts, known, size), f"grams-{size}")
-        known.append(hash_set(written(_survivors(counts, at_least), f"frequent-grams-{size}"), "key"))
-    return _exact_counts(texts, known).where(F.col("n") >= F.when(F.col("size") == 0, 0).otherwise(at_least))
+        survivors = _survivors(_gram_counts(texts, known, range(size, size + 1), parts), at_least)
+        known.append(hash_set(written(survivors, f"frequent-grams-{size}"), "key"))
+    totals = written(_totals(_gram_counts(texts, known, range(longest + 1), parts)), "gram-totals")
+    frequent = totals.where(F.col("n") >= at_least)
+    names = _names(texts, known, hash_set(frequent, "place")).groupBy("key").agg(F.min(F.struct("lang", "size", "phrase")).alias("name"))
+    return totals.join(names, "key").select("name.*", "n").where((F.col("size") == 0) | (F.col("n") >= at_least))
 
 
 def find_collocations(docs: DataFrame, longest: int = 4, at_least: int = 30, absorbed: int = 80, top: int = 2000) -> DataFrame:

@@ -82,7 +82,7 @@ def plain_collocations(rows, longest, at_least, absorbed):
 
 
 def test_collocations_equal_plain_counts(spark, monkeypatch):
-    monkeypatch.setattr(collocations, "PART_MASS", 50)
+    monkeypatch.setattr(collocations, "PART_BYTES", 200)
     draw = random.Random(6)
     words = ["New", "york", "city", "hall", "of", "the", "é", "x\ty", "end."]
     texts = [sentence(draw, words, 30) + " new York city hall" * (i % 3) for i in range(40)] + [None, "", ". , !", "one two " * 500]
@@ -102,7 +102,8 @@ def test_summaries_keep_every_frequent_key():
     draw.shuffle(keys)
     summary = collocations.Summary(len(keys) // 60 + 1)
     for part in np.array_split(keys, 70):
-        summary.add(*np.unique(part, return_counts=True))
+        different, counts = np.unique(part.astype(np.uint64), return_counts=True)
+        summary.add((different, counts, np.zeros(len(different), np.uint32)))
     kept = set(summary.at_least(60).tolist())
     assert summary.lost > 0 and set(range(10_000, 10_040)) <= kept and len(kept) < 1000
 
