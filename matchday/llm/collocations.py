@@ -145,12 +145,14 @@ def _text_hashes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _gram_counts(docs: DataFrame, known: list[HashSet], sizes: range, parts: int) -> DataFrame:
     """Packed counts of the n-grams of the given lengths, summed within tasks only.
 
-    Lengths whose survivors are known leave out all others.  Length 0 counts the words of each language.
+    Lengths whose survivors are known leave out all others.  Length 0 counts the words of each
+    language; with it, every n-gram also names a text that holds it.
     """
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
         for batch, data, bounds in text_slices(batches, "text"):
-            words, languages, texts = find_words(data, bounds, GAPS, lower=True), _language_hashes(batch), _text_hashes(data, bounds)
+            words, languages = find_words(data, bounds, GAPS, lower=True), _language_hashes(batch)
+            texts = _text_hashes(data, bounds) if 0 in sizes else np.zeros(len(batch), np.uint32)
             if 0 in sizes:
                 yield _merged([(languages, np.bincount(words.texts, minlength=len(batch)), texts)])
             for n, places, keys in _grams(words, languages, known, sizes[-1]):
