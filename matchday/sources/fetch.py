@@ -72,9 +72,9 @@ def player_summary_urls(players: DataFrame, elements: DataFrame) -> DataFrame:
 
 
 def replay_from_landing(urls: DataFrame, landed: DataFrame) -> DataFrame:
-    """Serve each requested url with its latest landed document (urls never landed are absent)."""
+    """Serve each requested url with its latest landed document; urls without one have a null body and time."""
     latest = landed.groupBy("url").agg(F.max_by(F.struct("fetched_at", "body"), F.struct("fetched_at", "doc_id")).alias("d"))
-    return urls.select("url").distinct().join(latest, "url", "inner").select("url", "d.fetched_at", "d.body")
+    return urls.select("url").distinct().join(latest, "url", "left").select("url", "d.fetched_at", "d.body")
 
 
 def history_documents(pulls: DataFrame) -> DataFrame:

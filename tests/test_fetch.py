@@ -40,8 +40,8 @@ def test_replay_serves_latest_landed_document(spark):
         "doc_id bigint, url string, fetched_at timestamp, body string",
     )
     urls = spark.createDataFrame([(f"{BASE}fixtures/?event=1",), (f"{BASE}fixtures/?event=9",)], "url string")
-    got = [(r["url"], r["body"]) for r in fetch.replay_from_landing(urls, landed).collect()]
-    assert got == [(f"{BASE}fixtures/?event=1", "[2]")]
+    got = {r["url"]: (r["body"], r["fetched_at"] is None) for r in fetch.replay_from_landing(urls, landed).collect()}
+    assert got == {f"{BASE}fixtures/?event=1": ("[2]", False), f"{BASE}fixtures/?event=9": (None, True)}
 
 
 def test_a_failing_request_does_not_stop_the_others(spark):
