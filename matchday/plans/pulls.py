@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchday.functions.columns import utc_date
+from matchday.functions.columns import row_digest, utc_date
 
 # Columns describing the pull itself rather than the match.
 PULL_COLUMNS = ("pull_id", "fetched_at", "url")
@@ -41,6 +41,16 @@ def pull_counts_per_player(pulls: DataFrame) -> DataFrame:
     return per.withColumn("share", share)
 
 
+def _versions(pulls: DataFrame, *columns: str) -> DataFrame:
+    """Rows that name a player and a match, their history values as one digest, all of a player's match in one task.
+
+    This is the only exchange that carries every row, so rows are kept small.
+    """
+    version = row_digest(history_fields(pulls)).alias("version")
+    rows = pulls.where(F.col("element").isNotNull() & F.col("fixture").isNotNull())
+    return rows.select("element", "fixture", "pull_id", "fetched_at", *columns, version).repartition("element", "fixture")
+
+
 def history_corrections(pulls: DataFrame) -> DataFrame:
     """Player matches whose values changed between pulls (e.g. provisional bonus corrected).
 
@@ -105,12 +115,12 @@ def heavy_pulled_players_approx(pulls: DataFrame, share: float = 0.01) -> DataFr
 def pull_yield(pulls: DataFrame) -> DataFrame:
     """Per player, how many pulls brought a match or a value that the pull before didn't have.
 
-    A pull landed twice counts once; rows without player or match are skipped.
+    A pull landed twice counts once: the copy of a row follows it and brings nothing
+    new.  Rows without player or match are skipped.
     """
-    rows = pulls.where("element IS NOT NULL AND fixture IS NOT NULL").dropDuplicates(["pull_id", "element", "fixture"])
-    values = F.struct(*[F.col(c) for c in history_fields(pulls)])
-    before = F.lag(values).over(Window.partitionBy("element", "fixture").orderBy("fetched_at", "pull_id"))
-    seen = rows.select("element", "pull_id", F.when(before.isNull() | ~before.eqNullSafe(values), F.col("fetched_at")).alias("news_at"))
+    before = F.lag("version").over(Window.partitionBy("element", "fixture").orderBy("fetched_at", "pull_id"))
+    news_at = F.when(~before.eqNullSafe(F.col("version")), F.col("fetched_at"))
+    seen = _versions(pulls).select("element", "pull_id", news_at.alias("news_at"))
     per_pull = seen.groupBy("element", "pull_id").agg(F.max("news_at").alias("news_at"))
     useful = F.count("news_at")
     idle = (F.count(F.lit(1)) - useful).cast("decimal(18,0)") / F.count(F.lit(1)).cast("decimal(18,0)")
