@@ -52,30 +52,17 @@ def _versions(pulls: DataFrame, *columns: str) -> DataFrame:
 
 
 def history_corrections(pulls: DataFrame) -> DataFrame:
-    """Player matches whose values changed between pulls (e.g. provisional bonus corrected).
-
-    Re-landed pulls are removed by pull, which spreads a much-viewed player over
-    all tasks.  Each task then reduces its rows to one per distinct version before
-    the versions of a player's match meet.
-    """
-    rows = (
-        pulls.where(F.col("element").isNotNull() & F.col("fixture").isNotNull())
-        # A pull holds one player's rows, so this picks the same copies as (pull_id, fixture).
-        .dropDuplicates(["element", "pull_id", "fixture"])
-    )
-    values = F.struct(*[F.col(c) for c in history_fields(pulls)]).alias("_values")
-    per_version = rows.groupBy("element", "fixture", values).agg(
+    """Player matches whose values changed between pulls (e.g. provisional bonus corrected)."""
+    # Copies of a pull's row are equal, so they fall together here.
+    rows = _versions(pulls, "bonus").distinct()
+    per_version = rows.groupBy("element", "fixture", "version").agg(
         F.count(F.lit(1)).alias("_pulls"),
-        F.min("fetched_at").alias("_first"),
-        F.max("fetched_at").alias("_last"),
         F.min(F.struct("fetched_at", (-F.col("pull_id")).alias("neg_id"), "bonus")).alias("_earliest"),
         F.max(F.struct("fetched_at", "pull_id", "bonus")).alias("_latest"),
     )
     per_pair = per_version.groupBy("element", "fixture").agg(
         F.count(F.lit(1)).alias("versions"),
         F.sum("_pulls").alias("pulls"),
-        F.min("_first").alias("first_fetched_at"),
-        F.max("_last").alias("last_fetched_at"),
         F.min("_earliest").alias("_earliest"),
         F.max("_latest").alias("_latest"),
     )
@@ -84,8 +71,8 @@ def history_corrections(pulls: DataFrame) -> DataFrame:
         "fixture",
         "versions",
         F.col("pulls").cast("long").alias("pulls"),
-        "first_fetched_at",
-        "last_fetched_at",
+        F.col("_earliest.fetched_at").alias("first_fetched_at"),
+        F.col("_latest.fetched_at").alias("last_fetched_at"),
         F.col("_earliest.bonus").alias("bonus_first"),
         F.col("_latest.bonus").alias("bonus_last"),
     )

@@ -20,3 +20,7 @@ def wide(df) -> int:
 
 def test_pull_yield_moves_no_history_values(spark):
     assert wide(pulls.pull_yield(league.history_pulls(spark))) == 0
+
+
+def test_history_corrections_move_no_history_values(spark):
+    assert wide(pulls.history_corrections(league.history_pulls(spark))) == 0
