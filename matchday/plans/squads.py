@@ -10,6 +10,8 @@ and week before they meet the picks.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +37,13 @@ def player_pick_counts(picks: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def squad_reach_approx(picks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of the number of distinct squads holding each player."""
-    return picks.groupBy("player_code").agg(F.approx_count_distinct("squad_id", rsd).alias("est_squads"))
+    """HyperLogLog estimate of the number of distinct squads holding each player.
+
+    These sketches start small and grow with the squads they have seen, so the many
+    players with few squads take little memory.
+    """
+    size = max(4, min(21, math.ceil(2 * math.log2(1.04 / rsd))))  # log2 of the registers that give this error
+    return picks.groupBy("player_code").agg(F.hll_sketch_estimate(F.hll_sketch_agg("squad_id", size)).alias("est_squads"))
 
 
 def squad_points(picks: DataFrame, histories: DataFrame, since_event: int = 1) -> DataFrame:
