@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchday.sources.tables import written
+
 LANDED_SCHEMA = "url string, fetched_at timestamp, body string, error string"
 
 
@@ -107,4 +109,5 @@ def all_requests(bootstraps: DataFrame, players: DataFrame, elements: DataFrame)
 def newest_batches(urls: DataFrame, landed: DataFrame, batch_id: str) -> DataFrame:
     """All landed rows, each once, of the newest batch of every url (the larger id on ties)."""
     newest = landed.groupBy("url").agg(F.max(F.struct("fetched_at", batch_id)).alias("newest")).join(urls.select("url"), "url", "left_semi")
-    return landed.join(newest.select(f"newest.{batch_id}"), batch_id, "left_semi").distinct()
+    # Stored, the short list of batches can go to the landed rows instead of moving them all.
+    return landed.join(written(newest.select(f"newest.{batch_id}"), "newest-batches"), batch_id, "left_semi").distinct()

@@ -4,7 +4,9 @@ import re
 
 import league
 
+from matchday import jobs
 from matchday.plans import pulls, squads
+from matchday.sources import fetch
 
 
 def exchanged(df) -> list[str]:
@@ -33,3 +35,17 @@ def test_sketches_of_squads_take_little_room(spark):
     assert max(len(columns.split(", ")) for columns in exchanged(reach)) <= 3
     found = {r["player_code"]: r["est_squads"] for r in reach.collect()}
     assert abs(found.pop(1) - 3000) < 150 and found == dict.fromkeys(range(2, 51), 3)
+
+
+def test_only_the_newest_pull_becomes_a_document(spark, scratch_dir, monkeypatch):
+    later = league.T1.replace(day=2)
+    rows = [league.pull_row(n, at, 1, 1, 2, 90, n, "2.5", True) for n, at in ((1, later), (2, league.T1), (3, league.T1))]
+    league.history_pulls(spark, rows).write.parquet(f"{scratch_dir}/history_pulls.parquet")
+    league.players(spark).write.parquet(f"{scratch_dir}/player_current_status.parquet")
+    docs = [(1, "https://league.example/api/bootstrap-static/", league.T1, league.bootstrap_body())]
+    spark.createDataFrame(docs, "doc_id bigint, url string, fetched_at timestamp, body string").write.parquet(f"{scratch_dir}/bootstrap_docs.parquet")
+    built, whole = [], fetch.history_documents
+    monkeypatch.setattr(fetch, "history_documents", lambda pulls: built.append(pulls) or whole(pulls))
+    bodies = {r["url"]: r["body"] for r in jobs.fetch_player_summaries(spark, scratch_dir).collect()}
+    assert '"total_points":1,' in bodies["https://league.example/api/element-summary/1/"]
+    assert [r["pull_id"] for r in built[0].collect()] == [1]
