@@ -67,7 +67,7 @@ def review(store: TableStore, bootstrap_docs: DataFrame, fixture_docs: DataFrame
     finally:
         problems.unpersist()
     held = store.read("quarantine/history_pulls")
-    sound = loads.checked_pull_rows(held, *map(store.read, lookups)).where(~F.col("_bad_pull"))
+    sound = held.join(loads.history_pull_problems(held, *map(store.read, lookups)), "pull_id", "left_anti")
     sound = sound.select(F.lit("history_pulls").alias("table_name"), F.col("pull_id").alias("batch_id"), F.lit(True).alias("fit")).distinct()
     batches = followed[0].unionByName(followed[1]).unionByName(followed[2]).join(sound, ["table_name", "batch_id"], "left")
     status = F.when(F.col("replaced_by").isNotNull(), "replaced").when(F.col("fit"), "released").otherwise("refetch")

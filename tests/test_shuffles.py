@@ -5,7 +5,7 @@ import re
 import league
 
 from matchday import jobs
-from matchday.plans import pulls, squads
+from matchday.plans import loads, pulls, squads
 from matchday.sources import fetch
 
 
@@ -49,3 +49,12 @@ def test_only_the_newest_pull_becomes_a_document(spark, scratch_dir, monkeypatch
     bodies = {r["url"]: r["body"] for r in jobs.fetch_player_summaries(spark, scratch_dir).collect()}
     assert '"total_points":1,' in bodies["https://league.example/api/element-summary/1/"]
     assert [r["pull_id"] for r in built[0].collect()] == [1]
+
+
+def test_history_loads_move_pull_rows_once(spark):
+    known = league.players(spark), league.fixtures(spark), league.teams(spark)
+    landed = league.history_pulls(spark)
+    assert wide(loads.history_pull_problems(landed, *known)) == 0
+    none = spark.createDataFrame([], "pull_id bigint, problem string, fixture bigint, field string")
+    stored = spark.createDataFrame([], league.histories_schema())
+    assert wide(loads.load_histories(stored, landed, *known, problems=none)) == 1
