@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchday.functions.columns import utc_date
+from matchday.functions.columns import row_digest, utc_date
 from matchday.plans import loads, payloads
 from matchday.sources.tables import TABLE_KEYS
 
@@ -84,12 +84,11 @@ def changed_since(tables: dict[str, DataFrame], since) -> DataFrame:
 
 
 def _daily(rows: DataFrame, name: str, batch_col: str, rejected_batches: DataFrame) -> DataFrame:
-    data_cols = rows.columns
     dated = rows.withColumn("fetch_date", utc_date("fetched_at"))
     counts = dated.groupBy("fetch_date").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct(batch_col).alias("batches")
     )
-    distinct_rows = dated.select(*data_cols, "fetch_date").distinct().groupBy("fetch_date").agg(
+    distinct_rows = dated.select("fetch_date", row_digest(rows.columns).alias("row")).distinct().groupBy("fetch_date").agg(
         F.count(F.lit(1)).alias("distinct_rows")
     )
     batch_days = dated.select(batch_col, "fetch_date").distinct()

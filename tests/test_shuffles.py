@@ -5,7 +5,7 @@ import re
 import league
 
 from matchday import jobs
-from matchday.plans import loads, pulls, squads
+from matchday.plans import landing, loads, pulls, squads
 from matchday.sources import fetch
 
 
@@ -58,3 +58,9 @@ def test_history_loads_move_pull_rows_once(spark):
     none = spark.createDataFrame([], "pull_id bigint, problem string, fixture bigint, field string")
     stored = spark.createDataFrame([], league.histories_schema())
     assert wide(loads.load_histories(stored, landed, *known, problems=none)) == 1
+
+
+def test_daily_health_moves_no_history_values(spark):
+    docs = spark.createDataFrame([], "doc_id bigint, url string, fetched_at timestamp, body string")
+    known = league.players(spark), league.fixtures(spark), league.teams(spark)
+    assert wide(landing.landing_quality(docs, docs, league.history_pulls(spark), *known)) == 0
