@@ -29,6 +29,9 @@ from matchday.sources.buckets import KEYS_PER_BUCKET, PULLS_PER_BUCKET, Bucketed
 from matchday.sources.tables import TableStore, written
 from matchday.streaming.common import landing_stream, run_available
 
+LISTED_PULLS = 1_000_000  # pull ids that every task can hold
+
+
 class _Log:
     """Append-only observation log: one directory per micro-batch, split into ranges of a key.
 
@@ -151,9 +154,14 @@ def stream_history_refresh(spark: SparkSession, landing_dir: str, state_root: st
         pulls_of_keys = written(
             index.join(affected, keys, "left_semi").select("pull_id").union(touched_pulls).distinct(), "touched-pulls"
         )
-        rows = raw_log.read(players_of(pulls_of_keys)).join(pulls_of_keys, "pull_id", "left_semi")
-        rejected_log.write(loads.rejected_pulls(rows.join(touched_pulls, "pull_id", "left_semi"), players, fixtures, teams), batch_id)
-        recomputed = loads.load_histories(before.matching(affected), rows, players, fixtures, teams)
+        # Further pulls of the same buckets concern other keys, so leaving them out
+        # only saves work: it is done where the list can go to the rows.
+        rows = raw_log.read(players_of(pulls_of_keys))
+        if pulls_of_keys.count() <= LISTED_PULLS:
+            rows = rows.join(F.broadcast(pulls_of_keys), "pull_id", "left_semi")
+        problems = written(loads.history_pull_problems(rows, players, fixtures, teams), "pull-problems")
+        rejected_log.write(loads.rejected_pulls(rows, players, fixtures, teams, problems.join(touched_pulls, "pull_id", "left_semi")), batch_id)
+        recomputed = loads.load_histories(before.matching(affected), rows, players, fixtures, teams, problems=problems)
         current.replace(affected, recomputed.join(affected, keys, "left_semi"))
 
     run_available(landing_stream(spark, landing_dir, file_glob, max_files_per_trigger), handle,

@@ -7,6 +7,7 @@ import league
 from matchday import jobs
 from matchday.plans import landing, loads, pulls, squads
 from matchday.sources import fetch
+from matchday.streaming import refresh
 
 
 def exchanged(df) -> list[str]:
@@ -64,3 +65,13 @@ def test_daily_health_moves_no_history_values(spark):
     docs = spark.createDataFrame([], "doc_id bigint, url string, fetched_at timestamp, body string")
     known = league.players(spark), league.fixtures(spark), league.teams(spark)
     assert wide(landing.landing_quality(docs, docs, league.history_pulls(spark), *known)) == 0
+
+
+def test_a_stream_may_take_in_whole_buckets(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(refresh, "LISTED_PULLS", 0)
+    known = league.players(spark), league.fixtures(spark), league.teams(spark)
+    stored, landed = spark.createDataFrame([], league.histories_schema()), league.history_pulls(spark)
+    landed.write.parquet(f"{scratch_dir}/landing")
+    out = refresh.stream_history_refresh(spark, f"{scratch_dir}/landing", f"{scratch_dir}/state", stored, *known)
+    expected = loads.load_histories(stored, landed, *known)
+    assert sorted(out.select(*expected.columns).collect()) == sorted(expected.collect())
