@@ -7,6 +7,7 @@ import league
 from matchday import jobs
 from matchday.plans import landing, loads, pulls, squads
 from matchday.sources import fetch
+from matchday.sources.tables import written
 from matchday.streaming import refresh
 
 
@@ -53,10 +54,10 @@ def test_only_the_newest_pull_becomes_a_document(spark, scratch_dir, monkeypatch
 
 
 def test_history_loads_move_pull_rows_once(spark):
-    known = league.players(spark), league.fixtures(spark), league.teams(spark)
+    known = [written(table, "known") for table in (league.players(spark), league.fixtures(spark), league.teams(spark))]
     landed = league.history_pulls(spark)
     assert wide(loads.history_pull_problems(landed, *known)) == 0
-    none = spark.createDataFrame([], "pull_id bigint, problem string, fixture bigint, field string")
+    none = written(spark.createDataFrame([], "pull_id bigint, problem string, fixture bigint, field string"), "problems")
     stored = spark.createDataFrame([], league.histories_schema())
     assert wide(loads.load_histories(stored, landed, *known, problems=none)) == 1
 
