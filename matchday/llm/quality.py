@@ -19,10 +19,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchday.llm.words import text_slices
 from matchday.sources.tables import written
 
 WORD_FEATURES = 1024
@@ -30,6 +32,7 @@ META_FEATURES = 64
 MAX_WORDS = 300_000
 ROUNDS = 4
 BLOCK = 4096  # documents a task learns from at once
+TOGETHER = 1024  # documents whose features are passed on at once
 SIGNS = bytes(range(33, 48)) + bytes(range(58, 65)) + bytes(range(91, 97)) + bytes(range(123, 127))
 KINDS = np.zeros(256, np.int64)  # of a byte: other, capital, small letter, digit, sign, space, line end
 for _kind, _bytes in enumerate((range(65, 91), range(97, 123), range(48, 58), SIGNS, b" \t\r", b"\n"), 1):
@@ -66,9 +69,10 @@ def views(text: bytes, source: str | None, lang: str | None, words: _WordFeature
 def _fit(x: np.ndarray, y: np.ndarray, start: np.ndarray | None = None, steps: int = 60) -> np.ndarray:
     """Logistic regression by accelerated gradient steps; both classes weigh the same."""
     x, y = np.concatenate([x, np.ones((len(x), 1), np.float32)], axis=1), y.astype(np.float32)
+    squares = np.concatenate([(part * part).sum(axis=1) for part in np.array_split(x, 1 + len(x) // 512)])
     weight = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y == 0).sum())).astype(np.float32)
     w = np.zeros(x.shape[1], np.float32) if start is None else start.astype(np.float32)
-    ahead, rate = w, 4.0 / max(1e-6, float((weight @ (x * x).sum(axis=1))))
+    ahead, rate = w, 4.0 / max(1e-6, float(weight @ squares))
     for i in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30)))
         new = ahead - rate * (x.T @ (weight * (p - y)) + 1e-5 * ahead)
@@ -101,11 +105,16 @@ def _calibrated(weights: list[np.ndarray], views_held: list[np.ndarray], label:
     return judge
 
 
-def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packed features ``x`` in place of the text and its metadata, for a few documents at a time."""
     words = _WordFeatures()
-    for batch in batches:
-        found = (np.concatenate(views(text or b"", source, lang, words)) for text, source, lang in zip(batch["text"], batch["source"], batch["lang"]))
-        yield batch.drop(columns=["text", "source", "lang"]).assign(x=[x.astype(np.float16).tobytes() for x in found])
+    for part, _, _ in text_slices(batches, "text"):
+        for start in range(0, len(part), TOGETHER):
+            docs = part.slice(start, TOGETHER)
+            pages = zip(*(docs.column(c).to_pylist() for c in ("text", "source", "lang")))
+            found = [np.concatenate(views(text or b"", source, lang, words)).astype(np.float16).tobytes() for text, source, lang in pages]
+            docs = docs.drop_columns(["text", "source", "lang"])
+            yield pa.RecordBatch.from_arrays([*docs.columns, pa.array(found, pa.binary())], names=[*docs.schema.names, "x"])
 
 
 def _unpacked(rows: Sequence[bytes]) -> list[np.ndarray]:
@@ -134,21 +143,22 @@ def _sure(margin: np.ndarray, cuts: list[float]) -> np.ndarray:
 def _learn_from_each_other(features: DataFrame, sample: Broadcast, weights: list[np.ndarray], cuts: list[list[float]]) -> list[np.ndarray]:
     """New weights of both views, each learned from the other's surest labels and the labelled sample."""
 
-    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, label = sample.value
         totals, n = [np.zeros(len(w)) for w in weights], 0
         for batch in batches:
             for start in range(0, len(batch), BLOCK):
-                block = _unpacked(batch["x"].iloc[start : start + BLOCK])
+                block = _unpacked(batch.column("x").slice(start, BLOCK).to_pylist())
                 labels = [_sure(_margin(x, w), cut) for x, w, cut in zip(block, weights, cuts)]
                 n += len(block[0])
                 for i, other in enumerate(reversed(labels)):
-                    x, y = np.concatenate([known[i], block[i][other >= 0]]), np.concatenate([label, other[other >= 0]])
-                    totals[i] += len(block[0]) * _fit(x, y, weights[i], steps=30)
+                    y = np.concatenate([label, other[other >= 0]])
+                    totals[i] += len(block[0]) * _fit(np.concatenate([known[i], block[i][other >= 0]]), y, weights[i], steps=30)
         for i, total in enumerate(totals):
-            yield pd.DataFrame({"view": i, "place": np.arange(len(total)), "total": total, "n": n})
+            view, place = np.full(len(total), i, np.int32), np.arange(len(total), dtype=np.int32)
+            yield pa.RecordBatch.from_pydict({"view": view, "place": place, "total": total, "n": np.full(len(total), n)})
 
-    learned = features.select("x").mapInPandas(learn, "view int, place int, total double, n long")
+    learned = features.select("x").mapInArrow(learn, "view int, place int, total double, n long")
     means = learned.groupBy("view", "place").agg((F.sum("total") / F.sum("n")).alias("mean")).collect()
     new = [np.zeros_like(w) for w in weights]
     for row in means:
@@ -167,7 +177,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Jud
     key = F.xxhash64("doc_id", "text").alias("key")
     inputs = docs.select("doc_id", key, F.col("text").cast("binary").alias("text"), "source", "lang")
     labelled = inputs.where(near).join(known.where(near), "doc_id").select("key", F.col("label").cast("int").alias("label"), "text", "source", "lang")
-    found = sorted((r["key"], r["label"], bytes(r["x"])) for r in labelled.mapInPandas(_features, "key long, label int, x binary").toLocalIterator())
+    found = sorted((r["key"], r["label"], bytes(r["x"])) for r in labelled.mapInArrow(_features, "key long, label int, x binary").toLocalIterator())
     label, held = np.array([r[1] for r in found]), np.arange(len(found)) % 4 == 0
     if len(np.unique(label[~held])) < 2 or len(np.unique(label[held])) < 2:
         return None
@@ -177,10 +187,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Jud
     context = docs.sparkSession.sparkContext
     used, shared = context.broadcast(np.array([r[0] for r in found])), context.broadcast((fitted, label[~held]))
 
-    def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _features(batch[~np.isin(batch["key"], used.value)].drop(columns="key") for batch in batches)
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for part, _, _ in text_slices(batches, "text"))
+        return _features(part.filter(pa.array(~np.isin(part.column("key"), used.value))).drop_columns(["key"]) for part in parts)
 
-    features = written(inputs.drop("doc_id").mapInPandas(others, "x binary"), "quality-features")
+    features = written(inputs.drop("doc_id").mapInArrow(others, "x binary"), "quality-features")
     good = float((label[~held] == 1).mean())
     for turn in range(1, ROUNDS + 1):
         share = turn / (2 * ROUNDS)

@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -104,6 +105,14 @@ def test_languages_are_told_apart(spark):
     assert {r["lang_pred"] for r in unlabelled.collect()} == {"und"}
 
 
+def test_quality_features_are_made_for_few_documents_at_a_time():
+    n = 3 * quality.TOGETHER
+    docs = pa.RecordBatch.from_pydict({"label": range(n), "text": [b"Some words."] * (n - 1) + [None], "source": ["press"] * n, "lang": [None] * n})
+    parts = list(quality._features(iter([docs])))
+    assert max(map(len, parts)) <= quality.TOGETHER
+    assert [i for part in parts for i in part.column("label").to_pylist()] == list(range(n))
+
+
 def test_quality_learns_from_labels_and_keeps_all_without_them(spark):
     texts = [sentence(i, 60) if i % 3 else sentence(i, 60).upper().replace(" ", "!! ") for i in range(200)] + [None, ""]
     docs = documents(spark, texts)
