@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import base64
 import codecs
+import marshal
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +36,9 @@ SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 MAX_STATES = 200_000
-MAX_PAIRS = 1_000_000
-MAX_PIECES = 500_000
-BATCH_BYTES = 4 << 20
+MAX_PAIRS = 200_000
+MAX_PIECES = 300_000
+BATCH_BYTES = 1 << 20
 
 # Of each possible tokenization: the tokens not yet emitted, the last token (-1: none), the next one's beginning in the trie.
 State = tuple[tuple[tuple[int, ...], int, int], ...]
@@ -49,6 +50,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+def _packed(state: State) -> bytes:
+    """The state in a fraction of its tuples' memory; equal states give equal bytes."""
+    return marshal.dumps(state, 2)
+
+
 class Transducer:
     """Encodes pieces of bytes; states and transitions are built when first needed.
 
@@ -78,9 +84,11 @@ class Transducer:
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[State, int] = {self.START: 0}
-        self.states: list[State] = [self.START]
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        start = _packed(self.START)
+        self.numbers: dict[bytes, int] = {start: 0}
+        self.states: list[bytes] = [start]
+        self.moves: dict[int, int] = {}  # state << 8 | byte -> state
+        self.emitted: dict[int, tuple[int, ...]] = {}  # the tokens agreed on in such a move, if any
 
     def _merged(self, piece: bytes) -> list[bytes]:
         """BPE by its definition, for the few bytes of one or two tokens."""
@@ -126,32 +134,35 @@ class Transducer:
             return (self.ranks[piece],)
         if len(self.states) >= MAX_STATES:
             self._forget()
-        at, out, moves = 0, [], self.moves
+        at, out, moves, emitted = 0, [], self.moves, self.emitted
         for byte in piece:
-            move = moves.get(at << 8 | byte)
-            if move is None:
-                state, agreed = self._move(self.states[at], byte)
-                number = self.numbers.setdefault(state, len(self.states))
-                if number == len(self.states):
-                    self.states.append(state)
-                move = moves[at << 8 | byte] = (number, agreed)
-            at, agreed = move
-            if agreed:
-                out.extend(agreed)
-        return (*out, *self.states[at][-1][0])
-
-
-class Pieces(dict[str, tuple[int, ...]]):
-    """The tokens of the pieces met so far; a new piece is encoded when asked for."""
+            move = at << 8 | byte
+            following = moves.get(move)
+            if following is None:
+                state, agreed = self._move(marshal.loads(self.states[at]), byte)
+                packed = _packed(state)
+                following = moves[move] = self.numbers.setdefault(packed, len(self.states))
+                if following == len(self.states):
+                    self.states.append(packed)
+                if agreed:
+                    emitted[move] = agreed
+            if move in emitted:
+                out.extend(emitted[move])
+            at = following
+        return (*out, *marshal.loads(self.states[at])[-1][0])
+
+
+class Pieces(dict[str, bytes]):
+    """The tokens of the pieces met so far, as 32-bit integers; a new piece is encoded when asked for."""
 
     def __init__(self, transducer: Transducer):
         super().__init__()
         self.transducer = transducer
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= MAX_PIECES:
             self.clear()
-        ids = self[piece] = self.transducer.encode(piece.encode())
+        ids = self[piece] = array("i", self.transducer.encode(piece.encode())).tobytes()
         return ids
 
 
@@ -163,7 +174,7 @@ class Codec:
         self.tokens = self.pieces.transducer.tokens
 
     def encode(self, text: str) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self.pieces.__getitem__, SPLIT.findall(text))), np.int32)
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, SPLIT.findall(text))), np.int32)
 
     def decode(self, ids: np.ndarray, step: int = 4096) -> Iterator[str]:
         """The text in chunks of whole characters, from ``step`` tokens at a time."""

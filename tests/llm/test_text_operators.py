@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -68,6 +69,17 @@ def test_tokens_equal_those_of_the_public_tokenizer():
         assert "".join(codec.decode(ids, 3)) == text
 
 
+def test_remembered_pieces_take_little_memory():
+    codec = bpe.Codec(bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE)))
+    text = sentence(1, 20_000)
+    tracemalloc.start()
+    try:
+        codec.encode(text)
+        assert tracemalloc.get_traced_memory()[0] < 1100 * len(codec.pieces)
+    finally:
+        tracemalloc.stop()
+
+
 def test_encoding_keeps_rows_with_null_texts(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE)
     rows = bpe.decode_ids(bpe.encode_texts(documents(spark, ["two words", None, ""]), path), path).orderBy("doc_id").collect()
